@@ -7,8 +7,6 @@ built-in string functions that stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,19 +21,25 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def _nfkc_one(value):
-    if value is None:
-        return None
-    return unicodedata.normalize("NFKC", value)
+def _make_nfkc_udf():
+    # Built inside a function so that the UDF is shipped to Python workers by
+    # value and they need not import this package.
+    def normalize_all(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return values.map(lambda v: unicodedata.normalize("NFKC", v), na_action="ignore")
+
+    return pandas_udf(normalize_all, StringType())
 
 
-@pandas_udf(StringType())
-def _nfkc_udf(values: pd.Series) -> pd.Series:
-    return values.map(_nfkc_one, na_action="ignore")
+_nfkc_udf = None
 
 
 def nfkc(c) -> Column:
     """Unicode NFKC form (full-width letters, digits and ``＃`` become ASCII)."""
+    global _nfkc_udf
+    if _nfkc_udf is None:
+        _nfkc_udf = _make_nfkc_udf()
     return _nfkc_udf(_col(c))
 
 

@@ -211,11 +211,11 @@ def retention_cohorts(spark: SparkSession, root: str, max_day: int = 30) -> Data
         .groupBy("cohort_date", "day_n")
         .agg(F.count(F.lit(1)).alias("users"))
     )
-    last_date = clean.agg(F.max("event_date")).first()[0]
+    last_date = clean.agg(F.max("event_date")).scalar()
     cohorts = first.groupBy(F.col("first_date").alias("cohort_date")).agg(F.count(F.lit(1)).alias("cohort_size"))
     grid = cohorts.select(
         "cohort_date", "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.least(F.lit(max_day), F.datediff(F.lit(last_date), "cohort_date")))).alias("day_n"),
+        F.explode(F.sequence(F.lit(0), F.least(F.lit(max_day), F.datediff(last_date, "cohort_date")))).alias("day_n"),
     )
     return grid.join(returns, ["cohort_date", "day_n"], "left").select(
         "cohort_date",
