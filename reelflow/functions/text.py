@@ -87,6 +87,24 @@ def parse_count(text, normalised: bool = False) -> Column:
     )
 
 
+# Full-width forms U+FF01..U+FF5E are ASCII U+0021..U+007E shifted by 0xFEE0,
+# and U+3000 is the ideographic space; NFKC maps each of them to its ASCII twin.
+_FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "\u3000"
+_HALF_WIDTH = "".join(chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)) + " "
+
+
+def nfkc_sql(expr: str) -> str:
+    """A DuckDB expression mapping full-width characters of ``expr`` to ASCII.
+
+    This is the part of NFKC that the raw text uses (full-width letters,
+    digits, punctuation and spaces), for reference SQL run outside Spark.
+    """
+    def quote(s):
+        return "'" + s.replace("'", "''") + "'"
+
+    return f"translate({expr}, {quote(_FULL_WIDTH)}, {quote(_HALF_WIDTH)})"
+
+
 def ip_region(ip_label) -> Column:
     """Region name of an IP location label: ``IP属地：广东`` becomes ``广东``.
 

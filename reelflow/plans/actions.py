@@ -432,3 +432,20 @@ f AS (SELECT uid, max(n) AS max_events_60s FROM (
 d AS (SELECT uid, max(n) AS max_events_day FROM (SELECT uid, event_date, count(*) AS n FROM c GROUP BY 1, 2) GROUP BY uid)
 SELECT uid, max_events_60s, max_events_day FROM f JOIN d USING (uid)
 WHERE max_events_60s >= 60 OR max_events_day >= 2000"""
+
+INGEST_ACTIONS_SQL = """
+WITH firsts AS (
+  SELECT *, lower(trim(action)) AS act FROM (
+    SELECT *, row_number() OVER (PARTITION BY action_id ORDER BY received_at) AS rn FROM actions) WHERE rn = 1
+), parsed AS (
+  SELECT *, TRY_CAST(ext AS JSON) AS j FROM firsts
+  WHERE act IN ('play', 'finish', 'like', 'unlike', 'comment', 'share', 'collect', 'follow')
+)
+SELECT action_id, uid, aweme_id, act AS action, ts, received_at,
+       CAST(timezone('Asia/Shanghai', ts) AS DATE) AS event_date,
+       CASE WHEN act IN ('play', 'finish') AND watch_ms BETWEEN 0 AND 3600000 THEN watch_ms END AS watch_ms,
+       device, app_version,
+       coalesce(json_type(j) = 'OBJECT', false) AS ext_valid,
+       CASE WHEN json_type(j, '$.enter_from') = 'VARCHAR' THEN j ->> '$.enter_from' END AS enter_from,
+       CASE WHEN json_type(j, '$.pos') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j ->> '$.pos' AS INTEGER) END AS pos
+FROM parsed"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow import LOCAL_TZ
-from reelflow.functions.text import hashtags, nfkc
+from reelflow.functions.text import hashtags, nfkc, nfkc_sql
 from reelflow.functions.time import local_date, local_time, week_start
 from reelflow.operators.topn import rank_all, top_global, top_n
 from reelflow.plans.actions import CLEAN_ACTIONS_SQL, load_clean_actions
@@ -428,8 +428,6 @@ def creator_churn(spark: SparkSession, root: str, churn_days: int = 30) -> DataF
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
-# Queries that normalise text call nfkc(), which a caller registers as a
-# DuckDB function (Unicode NFKC) before running them.
 
 CURRENT_VIDEOS_SQL = """
 cur AS (
@@ -453,13 +451,13 @@ cur AS (
 VIDEO_TAGS_SQL = CURRENT_VIDEOS_SQL + r""",
 runs AS (
   SELECT aweme_id, lower(t) AS tag, pos
-  FROM cur, unnest(regexp_extract_all(nfkc(caption), '#([^\s#@]+)', 1)) WITH ORDINALITY AS u(t, pos)
+  FROM cur, unnest(regexp_extract_all(NFKC_CAPTION, '#([^\s#@]+)', 1)) WITH ORDINALITY AS u(t, pos)
   WHERE caption IS NOT NULL
 ),
 tags AS (
   SELECT aweme_id, tag, CAST(row_number() OVER (PARTITION BY aweme_id ORDER BY min(pos)) AS INTEGER) AS position
   FROM runs GROUP BY aweme_id, tag
-)"""
+)""".replace("NFKC_CAPTION", nfkc_sql("caption"))
 
 UPSERT_VIDEO_STATS_SQL = "WITH " + CURRENT_VIDEOS_SQL + " SELECT * FROM cur"
 
