@@ -449,3 +449,5 @@ SELECT action_id, uid, aweme_id, act AS action, ts, received_at,
        CASE WHEN json_type(j, '$.enter_from') = 'VARCHAR' THEN j ->> '$.enter_from' END AS enter_from,
        CASE WHEN json_type(j, '$.pos') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j ->> '$.pos' AS INTEGER) END AS pos
 FROM parsed"""
+
+LATE_ARRIVAL_REPORT_SQL = LATE_ARRIVAL_SQL

@@ -93,12 +93,13 @@ def stream_sessions(spark: SparkSession, landing: str, sink: str, checkpoint: st
                     max_delay_s: int = 3600, watermark: str = "90 minutes") -> DataFrame:
     """Sessions per user, emitted once when closed by ``gap_s`` seconds without activity.
 
-    A session window of ``gap_s`` plus one microsecond keeps a pause of exactly
-    ``gap_s`` inside the session, as the batch sessions do.
+    Spark merges a row into a session when its time is at most the session's
+    last time plus the gap, so a pause of exactly ``gap_s`` stays inside the
+    session, as the batch sessions do.
     """
     raw = read_stream(spark, landing, "actions", max_files_per_trigger=1)
     rows = on_time_actions(raw.filter(F.col("uid").isNotNull()), max_delay_s, watermark)
-    gap = f"{gap_s} seconds 1 microsecond"
+    gap = f"{gap_s} seconds"
     agg = rows.groupBy("uid", F.session_window("ts", gap).alias("s")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events")
     )

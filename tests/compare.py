@@ -78,3 +78,33 @@ def assert_same(df, con, sql, key, rel=1e-9, abs_=1e-9, columns=None):
                 bad.append((k, c, a, b))
     assert not bad, f"{len(bad)} differing values, e.g. {bad[:5]}"
     return len(got)
+
+
+def _bag_value(v):
+    v = _norm(v)
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else float(f"{v:.9g}")
+    if isinstance(v, (list, tuple)):
+        return tuple(_bag_value(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_bag_value(x) for x in v)
+    if type(v).__name__ == "Decimal":
+        return float(f"{float(v):.9g}")
+    return v
+
+
+def assert_same_rows(df, con, sql):
+    """``df`` and the SQL result hold the same rows, as a multiset, over ``df``'s columns."""
+    from collections import Counter
+
+    cols = df.columns
+    got = Counter(tuple(_bag_value(r[c]) for c in cols) for r in df.collect())
+    rel = con.sql(sql)
+    names = rel.columns
+    idx = [names.index(c) for c in cols]
+    want = Counter(tuple(_bag_value(r[i]) for i in idx) for r in rel.fetchall())
+    extra, lost = got - want, want - got
+    assert not extra and not lost, (
+        f"{sum(got.values())} rows vs {sum(want.values())}; extra {list(extra.items())[:3]}; missing {list(lost.items())[:3]}"
+    )
+    return sum(got.values())
