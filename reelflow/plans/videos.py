@@ -282,7 +282,11 @@ def creator_of_actions(spark: SparkSession, root: str) -> DataFrame:
 
 def creator_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per creator and local day: videos acted on, action counts, distinct viewers, watch time."""
-    rows = creator_of_actions(spark, root)
+    return creator_daily_metrics_of(creator_of_actions(spark, root))
+
+
+def creator_daily_metrics_of(rows: DataFrame) -> DataFrame:
+    """Creator daily metrics from clean actions that carry ``author_uid``."""
     return rows.groupBy("author_uid", "event_date").agg(
         F.count_distinct("aweme_id").alias("videos"),
         _n("play").alias("plays"), _n("like").alias("likes"), _n("unlike").alias("unlikes"),
