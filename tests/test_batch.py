@@ -34,3 +34,19 @@ def test_run_day_partitions_and_rerun(spark, sf0001, tmp_path):
 
 def test_command_line_fails_with_status(tmp_path):
     assert batch.main(["--root", str(tmp_path / "missing"), "--out", str(tmp_path / "o"), "--run-date", "2025-06-01"]) == 1
+
+
+def test_incremental_metrics_equal_whole_input(spark, sf0001, tmp_path):
+    from reelflow.plans import incremental
+    from reelflow.sources.tables import read_table
+
+    cuts = [dt.datetime(2025, 5, 20), dt.datetime(2025, 6, 10), dt.datetime(2025, 6, 11)]
+    state = str(tmp_path / "state")
+    # Stop after the first two batches, then run everything: the rerun resumes after the last commit.
+    raw = read_table(spark, sf0001, "actions")
+    incremental.apply_batch(spark, state, 0, raw.filter(F.col("received_at") <= F.lit(cuts[0])))
+    incremental.apply_batch(spark, state, 0, raw.filter(F.col("received_at") <= F.lit(cuts[0])))
+    got = incremental.incremental_from_table(spark, sf0001, state, cuts)
+    want = actions.daily_video_metrics(spark, sf0001)
+    cols = sorted(want.columns)
+    assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(tuple(r) for r in want.select(cols).collect())
