@@ -145,7 +145,7 @@ def _partitions(spark: SparkSession) -> int:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 400, rounds_per_job: int = 30) -> DataFrame:
+             max_iter: int = 400, rounds_per_job: int = 15) -> DataFrame:
     """PageRank of ``nodes`` (column ``uid``) over directed ``edges`` (src, dst).
 
     rank(v) = (1 - d) / N + d * (sum of rank(u) / outdeg(u) over in-edges
