@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from reelflow.llm.text_arrays import SpanHasher, flat_text, slices
 from reelflow.session import stored
@@ -28,6 +29,9 @@ from reelflow.session import stored
 LEAST = 200
 ANCHOR = 50
 
+_ROW, _STARTS, _COUNTS = "__row", "__starts", "__counts"
+_CUT = StructType([StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [StructField("kept", BinaryType())])
+
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` consecutive values."""
@@ -125,44 +129,51 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from out.filter(pa.array(before | after | end)).combine_chunks().to_batches()
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text without the removed spans."""
-    for batch in batches:
-        sizes, removed, spans, kept = [], [], [], []
-        starts, counts = (batch.column(c) for c in ("starts", "counts"))
-        for i in range(batch.num_rows):
-            data, _ = flat_text(batch.column("text").slice(i, 1))
-            gone = np.zeros(len(data), bool)
-            if starts[i].is_valid:
-                first, n = (np.asarray(c[i].values) for c in (starts, counts))
-                depth = np.zeros(len(data) + 1, np.int64)
-                np.add.at(depth, first, 1)
-                np.add.at(depth, first + n + LEAST - 1, -1)
-                gone = np.cumsum(depth[:-1]) > 0
-            sizes.append(len(data))
-            removed.append(int(gone.sum()))
-            spans.append(int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum()))
-            kept.append(data[~gone].tobytes())
-        yield pa.record_batch(
-            [batch.column("id"), batch.column("row"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
-            ["id", "row", "n_bytes", "n_removed", "n_spans", "kept"],
-        )
-
-
-def remove_repeats(docs: DataFrame, keep_first: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each text without the passages of ``LEAST`` bytes or more that occur more than once.
+def _cut(text_col: str, out: str, whole_characters: bool):
+    """Each row with its text's bytes outside the removed spans."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            starts, counts, texts = (batch.column(c) for c in (_STARTS, _COUNTS, text_col))
+            for i in range(batch.num_rows):
+                data, _ = flat_text(texts.slice(i, 1))
+                gone = np.zeros(len(data), bool)
+                if starts[i].is_valid:
+                    first, n = (np.asarray(c[i].values) for c in (starts, counts))
+                    depth = np.zeros(len(data) + 1, np.int64)
+                    np.add.at(depth, first, 1)
+                    np.add.at(depth, first + n + LEAST - 1, -1)
+                    gone = np.cumsum(depth[:-1]) > 0
+                spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum()
+                kept = data[~gone].tobytes()
+                if whole_characters:
+                    kept = kept.decode("utf-8", "ignore").encode()
+                found.append((len(data), int(gone.sum()), int(spans), kept))
+            fields = [pa.array(x, t) for x, t in zip(zip(*found) if found else [[]] * 4, [pa.int64()] * 3 + [pa.binary()])]
+            cut = pa.StructArray.from_arrays(fields, ["n_bytes", "n_removed", "n_spans", "kept"])
+            yield batch.drop_columns([_ROW, _STARTS, _COUNTS]).append_column(out, cut)
+
+    return run
+
+
+def remove_repeats(
+    docs: DataFrame, keep_first: bool = False, whole_characters: bool = False, id_col: str = "doc_id", text_col: str = "text", out: str = "cut"
+) -> DataFrame:
+    """``docs`` with what is left of each text without passages of ``LEAST`` bytes or more that occur more than once.
 
     Texts are UTF-8 bytes and matches never cross from one text to the next.
     With ``keep_first`` the first occurrence stays, in the order of id and
     position; otherwise all go. What recurs is judged on the input, not on what
-    is left. Returns ``id``, ``row`` (a hash of id and text, which rows that agree
-    in both share), ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
-    bytes) and ``kept``, the remaining bytes. A null text counts as empty; texts
-    below ``LEAST`` bytes stay as they are. Other columns are not read.
+    is left. The new struct column ``out`` has ``n_bytes``, ``n_removed``,
+    ``n_spans`` (runs of removed bytes) and ``kept``, the remaining bytes, with
+    ``whole_characters`` without the rest of characters cut in two. A null text
+    counts as empty; texts below ``LEAST`` bytes stay as they are. Rows that agree
+    in id and text lose the same, in any order. Other columns pass through.
     """
-    spark = docs.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = docs.withColumn(_ROW, F.xxhash64(id_col, text_col))
+    source = keyed.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(_ROW).alias("row"))
 
     order = ["anchor", "print", "id", "row", "start"]
     stretches = stored(source.mapInArrow(_stretches, "anchor long, print long, id long, row long, start int, n int"), "stretches")
@@ -174,7 +185,7 @@ def remove_repeats(docs: DataFrame, keep_first: bool = False, id_col: str = "doc
 
     listed = lambda spans: spans.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
     order = ["factor", "id", "row", "start"]
-    open_texts = source.join(listed(settled.filter("compare").dropDuplicates(["row", "start"])), "row")
+    open_texts = source.join(listed(settled.filter("compare")), "row")
     matched = stored(
         open_texts.mapInArrow(_factors, "factor long, id long, row long, start int")
         .repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -187,11 +198,12 @@ def remove_repeats(docs: DataFrame, keep_first: bool = False, id_col: str = "doc
     recurs = F.col("before") if keep_first else F.col("before") | F.col("after")
     single = matched.filter("not is_end").unionByName(ends).filter(recurs).select("row", "start", F.lit(1).alias("n"))
 
-    spans = listed(settled.filter("whole").select("row", "start", "n").unionByName(single))
-    return source.join(spans, "row", "left").mapInArrow(_cut, "id long, row long, n_bytes long, n_removed long, n_spans long, kept binary")
+    spans = listed(settled.filter("whole").select("row", "start", "n").unionByName(single)).toDF(_ROW, _STARTS, _COUNTS)
+    result = StructType([*docs.schema, StructField(out, _CUT)])
+    return keyed.join(spans, _ROW, "left").select(*docs.columns, _ROW, _STARTS, _COUNTS).mapInArrow(_cut(text_col, out, whole_characters), result)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What each document loses when every passage of 200 bytes that occurs twice is removed."""
-    found = remove_repeats(spark.read.parquet(f"{root}/documents.parquet"))
-    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    found = remove_repeats(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+    return found.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))

@@ -82,15 +82,22 @@ class SpanHasher:
         return mix((self._sums[width:] - self._sums[:n]) * self._down[:n])
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of several rows, A-Z in lower case, and the n + 1 offsets of the rows' words.
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
 
-    A word is a run of bytes other than space and the control characters 9 to 13.
-    """
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of several rows, runs of bytes other than space and the controls 9 to 13."""
     ink = ~_SPACE[data]
-    before = np.concatenate(([False], ink[:-1])) if len(ink) else ink
-    after = np.concatenate((ink[1:], [False])) if len(ink) else ink
+    before, after = np.zeros_like(ink), np.zeros_like(ink)
+    before[1:], after[:-1] = ink[:-1], ink[1:]
     inner = bounds[(bounds > 0) & (bounds < len(data))]
     before[inner], after[inner - 1] = False, False
-    starts, ends = np.flatnonzero(ink & ~before), np.flatnonzero(ink & ~after) + 1
-    return SpanHasher(_LOWER[data])(starts, ends), np.searchsorted(starts, bounds)
+    return np.flatnonzero(ink & ~before), np.flatnonzero(ink & ~after) + 1
+
+
+def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of several rows, A-Z in lower case, and the n + 1 offsets of the rows' words."""
+    starts, ends = word_spans(data, bounds)
+    return SpanHasher(lowered(data))(starts, ends), np.searchsorted(starts, bounds)
