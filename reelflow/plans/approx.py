@@ -72,20 +72,20 @@ def stratified_sample(rows: DataFrame, strata: list[str], key: str, fraction: fl
     Every row gets u = hash(seed, key) in [0, 1). Per stratum of N rows the
     sample is the k = max(1, round(fraction * N)) rows of smallest u. That cut
     is found without ordering whole strata: rows above a generous bound
-    c = fraction + 6 sd + 5 / N are dropped, the remaining candidates are
+    c = fraction + 6 sd + 5 / N are dropped (never the smallest u), the remaining candidates are
     counted in ``SAMPLE_BUCKETS`` buckets of u, a running count over the
     buckets (per stratum, never more than that many rows) finds the bucket
     holding the k-th row, and only that one bucket is ordered. weight = N / n.
     """
     u = _unit_hash(seed, key)
     tagged = rows.withColumn("_u", u)
-    sizes = tagged.groupBy(*strata).agg(F.count(F.lit(1)).alias("_N"))
+    sizes = tagged.groupBy(*strata).agg(F.count(F.lit(1)).alias("_N"), F.min("_u").alias("_first"))
     k = F.greatest(F.lit(1), F.round(F.lit(fraction) * F.col("_N"))).cast("bigint")
     bound = F.least(F.lit(1.0), F.lit(fraction) + F.lit(6.0) * F.sqrt(F.lit(fraction * (1 - fraction)) / F.col("_N"))
                     + F.lit(5.0) / F.col("_N"))
-    sizes = broadcast_if_small(sizes.select(*strata, "_N", k.alias("_k"), bound.alias("_c")))
-    cand = tagged.join(sizes, strata).filter(F.col("_u") < F.col("_c"))
-    cand = cand.withColumn("_b", F.least(F.floor(F.col("_u") / F.col("_c") * SAMPLE_BUCKETS), F.lit(SAMPLE_BUCKETS - 1)))
+    sizes = broadcast_if_small(sizes.select(*strata, "_N", k.alias("_k"), F.greatest(bound, F.col("_first")).alias("_c")))
+    cand = tagged.join(sizes, strata).filter(F.col("_u") <= F.col("_c"))
+    cand = cand.withColumn("_b", F.least(F.floor(F.col("_u") / F.greatest(F.col("_c"), F.lit(1e-300)) * SAMPLE_BUCKETS), F.lit(SAMPLE_BUCKETS - 1)))
     hist = cand.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_cnt"), F.first("_k").alias("_k"))
     upto = Window.partitionBy(*strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("_cum", F.sum("_cnt").over(upto))

@@ -5,8 +5,8 @@ that local day (a range filter on ``ts`` pushed into the Parquet scan), plus
 any other copies of those action ids, so the earliest copy is the same one
 the whole-input jobs choose. It then rebuilds that day's rows of
 daily_activity, daily_video_metrics and creator_daily_metrics. Each output is
-written with dynamic partition overwrite on ``event_date``: only the run
-date's partition is replaced and other days stay as they are. Running again
+partitioned by ``event_date``: only the run date's partition is replaced, also
+when the day has become empty, and other days stay as they are. Running again
 for the same date gives the same tables.
 
 Command line::
@@ -30,25 +30,24 @@ from pyspark.sql import functions as F
 from reelflow import LOCAL_TZ
 from reelflow.plans.actions import clean_actions, daily_activity_of, daily_video_metrics_of
 from reelflow.plans.videos import creator_daily_metrics_of, load_current_videos
-from reelflow.sources.sinks import write_partitions
 from reelflow.sources.tables import read_table
 
 OUTPUTS = ("daily_activity", "daily_video_metrics", "creator_daily_metrics")
 
 
 def day_bounds_utc(run_date: dt.date, tz: str = LOCAL_TZ) -> tuple[dt.datetime, dt.datetime]:
-    """The UTC instants [start, end) of local calendar day ``run_date`` (naive, in UTC)."""
+    """The instants [start, end) of local calendar day ``run_date``, with their time zone.
+
+    A datetime without a zone would be read in the zone of the machine that runs the job.
+    """
     zone = ZoneInfo(tz)
-    start = dt.datetime.combine(run_date, dt.time(), zone).astimezone(dt.timezone.utc).replace(tzinfo=None)
-    end = dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time(), zone).astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return start, end
+    return tuple(dt.datetime.combine(run_date + dt.timedelta(days=n), dt.time(), zone).astimezone(dt.timezone.utc) for n in (0, 1))
 
 
 def actions_of_day(spark: SparkSession, root: str, run_date: dt.date, tz: str = LOCAL_TZ) -> DataFrame:
     """Clean actions whose local event day is ``run_date``, each from its earliest copy in the whole log."""
     raw = read_table(spark, root, "actions")
     start, end = day_bounds_utc(run_date, tz)
-    # Session time zone is UTC in these jobs, so naive literals compare as UTC instants.
     in_day = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
     ids = raw.filter(in_day).select("action_id").distinct()
     copies = raw.join(ids, "action_id", "left_semi")
@@ -70,7 +69,8 @@ def run_day(spark: SparkSession, root: str, out: str, run_date: dt.date, tz: str
     counts = []
     for name, df in daily_outputs(spark, root, run_date, tz).items():
         df = df.persist()
-        write_partitions(df, os.path.join(out, name), "event_date")
+        # The day's folder is replaced as a whole, so a day that is now empty leaves no old rows.
+        df.drop("event_date").write.mode("overwrite").parquet(os.path.join(out, name, f"event_date={run_date}"))
         counts.append((name, run_date, df.count()))
         df.unpersist()
     return spark.createDataFrame(counts, "table_name string, run_date date, rows bigint")

@@ -8,9 +8,9 @@ not the creator, is the partition key. Per-creator results are aggregations
 with a map-side partial step, so a hugely followed creator is reduced before
 the shuffle.
 
-The iterative graph jobs keep the edge table hash-partitioned by source and
-checkpointed once; each round joins it with a node table partitioned the same
-way, so edges never move again and only per-node values shuffle.
+PageRank stores the edge table once, hash-partitioned by source, and joins it in
+each round with the current value of every node. Communities are found by
+contracting links, in about log(n) rounds for the longest chain of n links.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelflow import LOCAL_TZ
 from reelflow.functions.time import local_date
+from reelflow.operators.components import connected_components
 from reelflow.operators.topn import top_n
 from reelflow.session import checkpoint_root
 from reelflow.sources.tables import read_table
@@ -218,62 +219,14 @@ def influence_rank(spark: SparkSession, root: str) -> DataFrame:
     return pagerank(nodes, edges)
 
 
-def connected_components(links: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Connected components of undirected ``links`` (a, b): each node's smallest reachable uid.
-
-    Min-label propagation: every round, each node takes the smallest label
-    among itself and its neighbours, until no label changes; the number of
-    rounds is the graph's diameter, small for social graphs. Links are stored
-    in both directions, partitioned by source once, and each round's labels are
-    checkpointed under the same partitioning.
-    """
-    spark = links.sparkSession
-    checkpoint_root(spark)
-    parts = _partitions(spark)
-    both = (
-        links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .distinct()
-        .repartition(parts, "src")
-        .checkpoint()
-    )
-    labels = (
-        both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-        .withColumnRenamed("src", "uid")
-        .repartition(parts, "uid")
-        .checkpoint()
-    )
-    for _ in range(max_iter):
-        offered = (
-            both.join(labels, both.src == labels.uid)
-            .groupBy("dst")
-            .agg(F.min("label").alias("_offer"))
-        )
-        new = (
-            labels.join(offered, labels.uid == offered.dst, "left")
-            .select(
-                "uid",
-                F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                (F.coalesce(F.col("_offer"), F.col("label")) < F.col("label")).alias("_changed"),
-            )
-            .repartition(parts, "uid")
-            .checkpoint()
-        )
-        changed = new.filter("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    return labels
-
-
 def follow_communities(spark: SparkSession, root: str) -> DataFrame:
     """Connected communities of the current follow graph taken as undirected links."""
     edges = load_current_edges(spark, root)
     links = edges.select(F.col("follower_uid").alias("a"), F.col("followee_uid").alias("b"))
     labels = connected_components(links)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "uid", F.col("label").alias("component_id"), F.col("component_size").cast("bigint")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("id").alias("uid"), F.col("component").alias("component_id"), F.col("component_size").cast("bigint")
     )
 
 

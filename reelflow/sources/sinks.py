@@ -8,20 +8,16 @@ partition as it was, so rerunning a job for the same input is idempotent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet",
-                     files_per_partition: int = 8) -> None:
+def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 
-    Rows are spread over ``files_per_partition`` writer tasks per partition
-    value by a hash of the whole row. A busy day never lands in one task, and
-    the spread is deterministic, so a retried task writes the same rows.
+    Rows are rebalanced by partition value: adaptive execution gathers small days
+    and splits a busy day over as many writers as its size needs.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
     (
-        df.repartition(F.col(partition_col), salt)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
