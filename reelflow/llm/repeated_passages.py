@@ -6,7 +6,7 @@ previous neighbour tells that a factor occurred before (its longest previous
 factor reaches ``LEAST`` bytes), the next one that it occurs again.
 
 Sorting the factors at every byte would multiply the corpus by ``LEAST``, so
-whole stretches are settled first. The smallest hash of the 50-byte strings in
+whole stretches are settled first. The smallest hash of the 100-byte strings in
 a factor is its anchor, and the consecutive factors around one anchor form a
 stretch. A factor can only recur where its anchor does. Stretches that recur as
 they are need no closer look; only the factors of stretches that share an anchor
@@ -27,7 +27,7 @@ from reelflow.llm.text_arrays import SpanHasher, flat_text, slices
 from reelflow.session import stored
 
 LEAST = 200
-ANCHOR = 50
+ANCHOR = 100
 
 _ROW, _STARTS, _COUNTS = "__row", "__starts", "__counts"
 _CUT = StructType([StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [StructField("kept", BinaryType())])
@@ -173,7 +173,8 @@ def remove_repeats(
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.withColumn(_ROW, F.xxhash64(id_col, text_col))
-    source = keyed.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(_ROW).alias("row"))
+    first = F.col(id_col).cast("long") if keep_first else F.lit(0).cast("long")  # only the first occurrence depends on the order of ids
+    source = keyed.select(first.alias("id"), F.col(text_col).alias("text"), F.col(_ROW).alias("row"))
 
     order = ["anchor", "print", "id", "row", "start"]
     stretches = stored(source.mapInArrow(_stretches, "anchor long, print long, id long, row long, start int, n int"), "stretches")
