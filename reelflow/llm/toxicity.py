@@ -60,26 +60,41 @@ def _logit(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.clip(x @ weights[:-1] + weights[-1], -10, 10)
 
 
-def _telling(rows: np.ndarray, features: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The features that tell the classes apart."""
-    ones = np.bincount(features[y[rows] == 1], minlength=1 << BITS) / max(1, y.sum())
-    rest = np.bincount(features[y[rows] == 0], minlength=1 << BITS) / max(1, len(y) - y.sum())
-    seen = (ones * y.sum() + rest * (len(y) - y.sum())) / len(y)
-    spread = np.sqrt(seen * (1 - seen) * (1 / max(1, y.sum()) + 1 / max(1, len(y) - y.sum())))
-    errors = np.divide(np.abs(ones - rest), spread, out=np.zeros_like(seen), where=spread > 0)
+def _telling(ones: np.ndarray, seen: np.ndarray, n_ones: int, n: int) -> np.ndarray:
+    """The features that tell the classes apart, from how many rows of class 1 and of both have each."""
+    found = np.flatnonzero(seen)
+    ones, share = ones[found], seen[found] / n
+    rest = (seen[found] - ones) / max(1, n - n_ones)
+    spread = np.sqrt(share * (1 - share) * (1 / max(1, n_ones) + 1 / max(1, n - n_ones)))
+    errors = np.divide(np.abs(ones / max(1, n_ones) - rest), spread, out=np.zeros(len(found)), where=spread > 0)
     best = np.argsort(-errors, kind="stable")[:FEATURES]
-    return best[errors[best] >= LEAST_ERRORS]
+    return np.sort(found[best[errors[best] >= LEAST_ERRORS]])
+
+
+def _distinct(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row's distinct features, for some rows at a time, so that the sample's features are never held together."""
+    for first, rows, features in indicators(column):
+        pairs = np.unique(rows << BITS | features)
+        yield (pairs >> BITS) + first, pairs & ((1 << BITS) - 1)
 
 
 def _fit_chain(categories: list[str]):
     def fit(sample: pa.Table) -> pa.Table:
-        parts = [(rows + first, features) for first, rows, features in indicators(sample.column("text").combine_chunks())]
-        pairs = np.unique(np.concatenate([rows << BITS | features for rows, features in parts]))
-        rows, features = pairs >> BITS, pairs & ((1 << BITS) - 1)
+        texts = sample.column("text").combine_chunks()
+        classes = [(sample.column(c).to_numpy() > 0).astype(np.float32) for c in categories]
+        seen, ones = np.zeros(1 << BITS, np.int32), np.zeros((len(classes), 1 << BITS), np.int32)
+        for rows, features in _distinct(texts):
+            np.add.at(seen, features, 1)
+            for k, y in enumerate(classes):
+                np.add.at(ones[k], features[y[rows] > 0], 1)
+        telling = [_telling(ones[k], seen, int(y.sum()), len(y)) for k, y in enumerate(classes)]
+        known = np.zeros(1 << BITS, bool)
+        known[np.concatenate(telling)] = True
+        found = [(rows[known[features]], features[known[features]]) for rows, features in _distinct(texts)]
+        rows, features = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ((), ())))
+
         fold, earlier, out = np.arange(sample.num_rows) % FOLDS, [], []
-        for k, category in enumerate(categories):
-            y = (sample.column(category).to_numpy() > 0).astype(np.float32)
-            chosen = np.sort(_telling(rows, features, y))
+        for k, (y, chosen) in enumerate(zip(classes, telling)):
             at = np.searchsorted(chosen, features)
             hit = np.append(chosen, -1)[at] == features
             x = np.zeros((len(y), len(chosen) + k), np.float32)
