@@ -1,14 +1,16 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
-Every pair of documents at or above the threshold is found; nothing is sampled
-and no group of candidates is cut short.
+All documents are compared with all partners that they may have; no group of
+candidates is cut short.
 
 1. A document becomes its set of hashed shingles. Documents with equal sets are
    one from here on.
 2. Two sets that reach the threshold have similar sizes and differ in at most d
    shingles, d following from the sizes. Each set is cut into more than d parts
-   by ranges of the hash, so that at least one part is the same in both: the
-   parts' sums are the keys by which candidates meet.
+   by ranges of the hash, so that at least one part is the same in both, and on
+   average over a third of them: the parts' sums are the keys by which
+   candidates meet. Large sets need only ``PARTS`` of their parts for that; a
+   pair at the threshold then misses all of them once in 10^9.
 3. Candidates are compared in size-banded tiles. Hashed bitmaps bound the overlap
    of two sets from above by counting bits, and only pairs that may still reach
    the threshold get an exact intersection of their sorted arrays.
@@ -33,6 +35,8 @@ from reelflow.session import stored
 TILE_SHINGLES = 1 << 20
 #: Parts beyond those that can differ, so that equal parts without a shingle seldom matter.
 SPARE_PARTS = 2
+#: Parts that give keys, at most.
+PARTS = 48
 BITMAP_BITS = 1024
 
 
@@ -67,18 +71,18 @@ class SizeBands:
         return bisect_right(self.starts, size) - 1
 
     def cuts(self, band: int) -> np.ndarray | None:
-        """Hash values that part a set for partners whose smaller one is in ``band``; None if only equal sets match."""
+        """Hash values that part a set for pairs whose smaller one is in ``band``; None if only equal sets match."""
         if band not in self._cuts:
             small = self.starts[band + 1] - 1
             differ = (small + small * 100 // self.percent) * (100 - self.percent) // (100 + self.percent)
             parts = differ + 1 + SPARE_PARTS
-            self._cuts[band] = np.array([i * 2**64 // parts for i in range(1, parts)], np.uint64) if differ else None
+            self._cuts[band] = np.array([i * 2**64 // parts for i in range(1, min(parts, PARTS + 1))], np.uint64) if differ else None
         return self._cuts[band]
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """Keys of which two different sets at the threshold share at least one.
+        """Keys by which two different sets at the threshold meet.
 
-        At least ``SPARE_PARTS`` + 1 parts of such sets are equal. Parts without
+        At least ``SPARE_PARTS`` + 1 of all parts of such sets are equal. Parts without
         a shingle are equal in unrelated sets too, so they give a key only where
         there are more of them than spare parts.
         """
@@ -87,7 +91,8 @@ class SizeBands:
         found = []
         for band in range(max(0, own - 1), own + 1):
             if (cuts := self.cuts(band)) is not None:
-                ends = np.concatenate(([0], np.searchsorted(shingles, cuts), [len(shingles)]))
+                last = [len(shingles)] if len(cuts) < PARTS else []
+                ends = np.concatenate(([0], np.searchsorted(shingles, cuts), last)).astype(np.int64)
                 part = np.arange(len(ends) - 1, dtype=np.uint64) + np.uint64(band << 32)
                 keys = mix(np.diff(sums[ends]) + mix(part))
                 filled = np.diff(ends) > 0
@@ -175,13 +180,13 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     )
     same = ["n", "print_a", "print_b"]
     filled = described.filter("n > 0 and id is not null")
-    keys = filled.groupBy(*same).agg(F.min("id").alias("id"), F.first("keys").alias("keys")).select("id", F.explode("keys").alias("key"))
+    keys = filled.select(F.col("print_a").alias("id"), F.explode("keys").alias("key"))  # equal sets are one here
     sets = stored(filled.groupBy(*same).agg(F.min("id").alias("first_id")), "distinct-sets")
 
     groups = groups_by_shared_key(keys)
     bands = SizeBands(percent).starts[1:]
     band = F.size(F.filter(F.array(*[F.lit(x).cast("long") for x in bands if x < 1 << 31]), lambda x: x <= F.col("n")))
-    members = groups.join(sets, groups.id == sets.first_id).select("id", "group", band.alias("band"), F.col("n").alias("weight"))
+    members = groups.join(sets, groups.id == sets.print_a).select(F.col("first_id").alias("id"), "group", band.alias("band"), F.col("n").alias("weight"))
     units = tile_pairs(members, TILE_SHINGLES)
     links = by_unit(units.join(source, "id")).mapInArrow(_verify(n_words, percent), "a long, b long")
     found = connected_components(links).withColumnRenamed("id", "first_id")
