@@ -17,7 +17,8 @@ from reelflow import LOCAL_TZ
 from reelflow.functions.time import local_date
 from reelflow.operators.dedup import earliest
 from reelflow.operators.topn import top_n
-from reelflow.sources.tables import read_table
+from reelflow.session import path_exists
+from reelflow.sources.tables import read_table, table_path
 
 # The eight action types of the interaction log.
 ACTION_TYPES = ("play", "finish", "like", "unlike", "comment", "share", "collect", "follow")
@@ -35,6 +36,19 @@ def first_copies(raw: DataFrame) -> DataFrame:
     return earliest(raw, ["action_id"], "received_at")
 
 
+def is_json_object(text: str):
+    """Whether column ``text`` is one JSON object and nothing else.
+
+    Spark's JSON parsers stop after the first value and ignore what follows it.
+    Text after the object cannot close both an array and an object around it,
+    so only a lone object parses inside both.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    in_object = F.from_json(F.concat(F.lit('{"x":'), F.col(text), F.lit("}")), "x map<string,string>", strict)
+    in_array = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), "array<map<string,string>>", strict)
+    return F.coalesce(in_object["x"].isNotNull() & in_array.isNotNull(), F.lit(False))
+
+
 def normalize(rows: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Add the normalised columns of the clean action table.
 
@@ -42,10 +56,10 @@ def normalize(rows: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     the eight types, ``event_date`` is the local day of ``ts``, ``watch_ms`` is
     kept only for plays and finishes within [0, one hour], and ``ext`` is parsed
     into ``ext_valid``, ``enter_from`` (a JSON string) and ``pos`` (a JSON
-    integer).
+    integer). An object that repeats a key is valid, but its fields are null.
     """
     act = F.lower(F.trim(F.col("action")))
-    ext = F.try_parse_json(F.col("ext"))
+    ext = F.try_parse_json(F.when(is_json_object("ext"), F.col("ext")))
     enter_from = F.variant_get(ext, "$.enter_from", "variant")
     pos = F.variant_get(ext, "$.pos", "variant")
     watch_ok = act.isin("play", "finish") & F.col("watch_ms").between(0, MAX_WATCH_MS)
@@ -55,7 +69,7 @@ def normalize(rows: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
         act.isin(*ACTION_TYPES).alias("good"),
         local_date("ts", tz).alias("event_date"),
         F.when(watch_ok, F.col("watch_ms")).alias("watch_ms_ok"),
-        F.coalesce(F.schema_of_variant(ext).startswith("OBJECT"), F.lit(False)).alias("ext_valid"),
+        is_json_object("ext").alias("ext_valid"),
         F.when(F.schema_of_variant(enter_from) == "STRING", F.variant_get(enter_from, "$", "string")).alias("enter_from"),
         F.when(F.schema_of_variant(pos) == "BIGINT", F.try_variant_get(pos, "$", "int")).alias("pos"),
     )
@@ -77,6 +91,10 @@ def quarantined_actions(raw: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
 
 
 def load_clean_actions(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """The clean action table: as stored under ``root`` by :func:`store_clean_actions`, else from the raw log."""
+    path = table_path(root, "clean_actions")
+    if path_exists(spark, path):
+        return spark.read.parquet(path).select(*CLEAN_COLUMNS)
     return clean_actions(read_table(spark, root, "actions"), tz)
 
 
@@ -89,7 +107,7 @@ def _count_of(act: str):
 
 def ingest_actions(spark: SparkSession, root: str) -> DataFrame:
     """Clean action table from the raw log (see :func:`write_action_table` to persist it)."""
-    return load_clean_actions(spark, root)
+    return clean_actions(read_table(spark, root, "actions"))
 
 
 def write_action_table(spark: SparkSession, root: str, out: str, quarantine: str, tz: str = LOCAL_TZ) -> None:
@@ -105,6 +123,14 @@ def write_action_table(spark: SparkSession, root: str, out: str, quarantine: str
     write_partitions(quarantined_actions(raw, tz), quarantine, "event_date")
 
 
+def store_clean_actions(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> None:
+    """Store the clean action table beside the raw tables; later jobs read it and skip the cleaning.
+
+    Run it again after new log has arrived.
+    """
+    write_action_table(spark, root, table_path(root, "clean_actions"), table_path(root, "quarantined_actions"), tz)
+
+
 def late_arrival_report(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> DataFrame:
     """Per local day: events, late arrivals (over 1 h and 24 h), skewed clocks, largest delay."""
     rows = first_copies(read_table(spark, root, "actions"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.joins import broadcast_if_small
 from reelflow.plans.actions import CLEAN_ACTIONS_SQL, load_clean_actions
-from reelflow.plans.videos import CURRENT_VIDEOS_SQL, load_current_videos
+from reelflow.plans.videos import CURRENT_VIDEOS_SQL, joinable_videos
 from reelflow.sources.tables import read_table
 
 # Age is taken relative to this year; ages outside [6, 100] are treated as unknown.
@@ -26,7 +26,7 @@ AGE_BANDS = ((17, "<18"), (24, "18-24"), (30, "25-30"), (40, "31-40"), (50, "41-
 def creator_viewers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (author_uid, uid) pairs of clean plays by signed-in users on crawled videos."""
     plays = load_clean_actions(spark, root).filter((F.col("action") == "play") & F.col("uid").isNotNull())
-    authors = load_current_videos(spark, root).select("aweme_id", "author_uid")
+    authors = joinable_videos(spark, root, "author_uid")
     return plays.join(authors, "aweme_id").select("author_uid", "uid").distinct()
 
 

@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow import LOCAL_TZ
-from reelflow.plans.actions import clean_actions, daily_activity_of, daily_video_metrics_of
-from reelflow.plans.videos import creator_daily_metrics_of, load_current_videos
-from reelflow.sources.tables import read_table
+from reelflow.plans.actions import clean_actions, daily_activity_of, daily_video_metrics_of, load_clean_actions
+from reelflow.plans.videos import creator_daily_metrics_of, joinable_videos
+from reelflow.session import path_exists, stored
+from reelflow.sources.tables import read_table, table_path
 
 OUTPUTS = ("daily_activity", "daily_video_metrics", "creator_daily_metrics")
 
@@ -46,6 +47,8 @@ def day_bounds_utc(run_date: dt.date, tz: str = LOCAL_TZ) -> tuple[dt.datetime,
 
 def actions_of_day(spark: SparkSession, root: str, run_date: dt.date, tz: str = LOCAL_TZ) -> DataFrame:
     """Clean actions whose local event day is ``run_date``, each from its earliest copy in the whole log."""
+    if path_exists(spark, table_path(root, "clean_actions")):
+        return load_clean_actions(spark, root, tz).filter(F.col("event_date") == F.lit(run_date))
     raw = read_table(spark, root, "actions")
     start, end = day_bounds_utc(run_date, tz)
     in_day = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
@@ -55,8 +58,8 @@ def actions_of_day(spark: SparkSession, root: str, run_date: dt.date, tz: str =
 
 
 def daily_outputs(spark: SparkSession, root: str, run_date: dt.date, tz: str = LOCAL_TZ) -> dict[str, DataFrame]:
-    day = actions_of_day(spark, root, run_date, tz)
-    authors = load_current_videos(spark, root).select("aweme_id", "author_uid")
+    day = stored(actions_of_day(spark, root, run_date, tz), "actions-of-day")
+    authors = joinable_videos(spark, root, "author_uid")
     return {
         "daily_activity": daily_activity_of(day),
         "daily_video_metrics": daily_video_metrics_of(day),

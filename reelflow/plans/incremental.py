@@ -7,9 +7,9 @@ the table equals the whole-input daily video metrics, whatever the cuts.
 
 State, all under one folder:
 
-* ``seen/batch=<id>/event_date=<d>``: the action ids a batch counted. A later
-  copy of an id is left out by an anti-join that reads only the event-date
-  partitions the new batch touches.
+* ``seen/batch=<id>``: the action ids a batch counted. A later copy of an id is
+  left out by an anti-join over the id range of the new batch, whatever day the
+  copy is dated to. Ids grow with arrival time, so the range skips most files.
 * ``viewers/batch=<id>/event_date=<d>``: new distinct (video, day, viewer)
   pairs, so distinct viewers can grow without recounting old rows.
 * ``metrics/<version>``: the full metrics table after a batch. It is
@@ -57,6 +57,15 @@ def _committed_log(spark: SparkSession, state: str, name: str, schema: str, batc
     return df.filter(F.col("batch").isin(batches) & F.col("event_date").isin(days))
 
 
+def _counted_ids(spark: SparkSession, state: str, batches: list[int], rows: DataFrame) -> DataFrame | None:
+    """Action ids counted by ``batches`` within the id range of ``rows``."""
+    if not batches:
+        return None
+    lowest, highest = rows.agg(F.min("action_id"), F.max("action_id")).first()
+    ids = spark.read.schema("action_id bigint, batch bigint").parquet(os.path.join(state, "seen"))
+    return ids.filter(F.col("batch").isin(batches) & F.col("action_id").between(lowest, highest)).select("action_id")
+
+
 def stored_metrics(spark: SparkSession, state: str) -> DataFrame:
     """The stored metrics table (empty before the first commit)."""
     commits = _committed(spark, state)
@@ -74,13 +83,12 @@ def apply_batch(spark: SparkSession, state: str, batch_id: int, raw: DataFrame,
         return
     rows = clean_actions(raw, tz).persist()
     days = [r.event_date for r in rows.select("event_date").distinct().collect()]
-    seen = _committed_log(spark, state, "seen", "action_id bigint", done, days)
-    fresh = rows if seen is None else rows.join(seen.select("action_id"), "action_id", "left_anti")
+    seen = _counted_ids(spark, state, done, rows)
+    fresh = rows if seen is None else rows.join(seen, "action_id", "left_anti")
     fresh = fresh.persist()
 
     tag = f"batch={batch_id}"
-    fresh.select("action_id", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(
-        os.path.join(state, "seen", tag))
+    fresh.select("action_id").write.mode("overwrite").parquet(os.path.join(state, "seen", tag))
     pairs = fresh.filter((F.col("action") == "play") & F.col("uid").isNotNull()).select(*KEY, "uid").distinct()
     known = _committed_log(spark, state, "viewers", "aweme_id bigint, uid bigint", done, days)
     if known is not None:

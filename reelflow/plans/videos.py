@@ -18,40 +18,51 @@ from reelflow.functions.text import hashtags, nfkc, nfkc_sql
 from reelflow.functions.time import local_date, local_time, week_start
 from reelflow.operators.topn import rank_all, top_global, top_n
 from reelflow.plans.actions import CLEAN_ACTIONS_SQL, load_clean_actions
+from reelflow.session import stored
 from reelflow.sources.tables import read_table
+from reelflow.sources.versions import committed_versions, read_log, read_newest, write_version
 
 COUNT_COLUMNS = ("play_count", "digg_count", "comment_count", "share_count", "collect_count")
 LATEST_FIELDS = ("author_uid", "create_time", "duration_ms", "music_id", "status")
 
 
-def _latest_non_null(col: str, at: str = "crawled_at"):
-    """Value of ``col`` at the greatest ``at`` among rows where ``col`` is not null."""
-    return F.max(F.when(F.col(col).isNotNull(), F.struct(F.col(at), F.col(col)))).getField(col)
+def video_state(snapshots: DataFrame) -> DataFrame:
+    """Per video, each field together with the time of the crawl that it was last seen in.
 
-
-def current_videos(snapshots: DataFrame) -> DataFrame:
-    """One row per video with its latest known state (see the module docstring)."""
-    latest = F.max(F.struct("crawled_at", *LATEST_FIELDS)).alias("_latest")
-    agg = snapshots.groupBy("aweme_id").agg(
-        latest,
-        _latest_non_null("caption").alias("caption"),
-        *[_latest_non_null(c).alias(c) for c in COUNT_COLUMNS],
+    States of separate crawls merge into the state of all of them in any order.
+    """
+    seen_fields = [F.max(F.when(F.col(c).isNotNull(), F.struct("crawled_at", c))).alias(c) for c in ("caption", *COUNT_COLUMNS)]
+    return snapshots.groupBy("aweme_id").agg(
+        F.max(F.struct("crawled_at", *LATEST_FIELDS)).alias("latest"),
+        *seen_fields,
         F.min("crawled_at").alias("first_crawled_at"),
-        F.max("crawled_at").alias("last_crawled_at"),
         F.count_distinct("crawled_at").alias("crawls"),
     )
-    return agg.select(
-        "aweme_id",
-        F.col("_latest.author_uid").alias("author_uid"),
-        "caption",
-        *[F.col(f"_latest.{c}").alias(c) for c in LATEST_FIELDS[1:]],
-        *COUNT_COLUMNS,
-        "first_crawled_at",
-        "last_crawled_at",
-        F.col("crawls").cast("bigint"),
+
+
+def merge_video_states(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The state of two sets of crawls that share no crawl."""
+    return a.unionByName(b).groupBy("aweme_id").agg(
+        *[F.max(c).alias(c) for c in ("latest", "caption", *COUNT_COLUMNS)],
+        F.min("first_crawled_at").alias("first_crawled_at"),
+        F.sum("crawls").alias("crawls"),
     )
 
 
+def videos_of_state(state: DataFrame) -> DataFrame:
+    """The current video table: the values of a state without their crawl times."""
+    return state.select(
+        "aweme_id", "latest.author_uid", "caption.caption", *[f"latest.{c}" for c in LATEST_FIELDS[1:]],
+        *[f"{c}.{c}" for c in COUNT_COLUMNS], "first_crawled_at",
+        F.col("latest.crawled_at").alias("last_crawled_at"), F.col("crawls").cast("bigint").alias("crawls"),
+    )
+
+
+def current_videos(snapshots: DataFrame) -> DataFrame:
+    """One row per video with its latest known state (see the module docstring)."""
+    return videos_of_state(video_state(snapshots))
+
+
 def load_current_videos(spark: SparkSession, root: str) -> DataFrame:
     return current_videos(read_table(spark, root, "video_snapshots"))
 
@@ -61,43 +72,32 @@ def upsert_video_stats(spark: SparkSession, root: str) -> DataFrame:
     return load_current_videos(spark, root)
 
 
-def merge_video_stats(current: DataFrame | None, batch: DataFrame, seen_crawls: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of raw snapshot rows into the current video table.
+def joinable_videos(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Columns of the current video table, stored first.
 
-    Returns the new table and the new set of seen ``(aweme_id, crawled_at)``
-    crawls. Each field keeps the value of the latest crawl that carries it,
-    whichever batch it came in, so a late batch of old crawls never overwrites
-    newer state; ``crawls`` counts only crawl times not seen before, so a crawl
-    delivered twice is counted once. Applying batches in any order gives the
-    table built from all of them at once.
+    A join on ``aweme_id`` then reads both sides from a shuffle of their own, and
+    adaptive execution can split the rows of a viral video over several tasks.
     """
-    keys = batch.select("aweme_id", "crawled_at").distinct()
-    if seen_crawls is not None:
-        new_keys = keys.join(seen_crawls, ["aweme_id", "crawled_at"], "left_anti")
-        seen = seen_crawls.unionByName(new_keys)
-    else:
-        new_keys, seen = keys, keys
-    fresh = current_videos(batch).drop("crawls").join(
-        new_keys.groupBy("aweme_id").agg(F.count(F.lit(1)).alias("crawls")), "aweme_id", "left"
-    ).withColumn("crawls", F.coalesce("crawls", F.lit(0)).cast("bigint"))
-    if current is None:
-        return fresh, seen
-    both = current.unionByName(fresh)
-    state = F.max(F.struct(F.col("last_crawled_at"), *[F.col(c) for c in LATEST_FIELDS])).alias("_latest")
-    merged = both.groupBy("aweme_id").agg(
-        state,
-        _latest_non_null("caption", "last_crawled_at").alias("caption"),
-        *[_latest_non_null(c, "last_crawled_at").alias(c) for c in COUNT_COLUMNS],
-        F.min("first_crawled_at").alias("first_crawled_at"),
-        F.max("last_crawled_at").alias("last_crawled_at"),
-        F.sum("crawls").cast("bigint").alias("crawls"),
-    )
-    table = merged.select(
-        "aweme_id", F.col("_latest.author_uid").alias("author_uid"), "caption",
-        *[F.col(f"_latest.{c}").alias(c) for c in LATEST_FIELDS[1:]],
-        *COUNT_COLUMNS, "first_crawled_at", "last_crawled_at", "crawls",
-    )
-    return table, seen
+    return stored(load_current_videos(spark, root).select("aweme_id", *columns), "current-videos")
+
+
+def merge_video_stats(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of crawls into the video table stored at ``table`` and return the current videos.
+
+    Batches may come in any order and more than once: each field keeps the value
+    of the latest crawl that showed it, and a crawl seen before changes nothing.
+    """
+    versions = committed_versions(spark, table)
+    seen = read_log(spark, versions, "crawls")
+    if seen is not None:
+        batch = batch.join(seen, ["aweme_id", "crawled_at"], "left_anti")
+    batch = stored(batch, "new-crawls")
+    state = video_state(batch)
+    if versions:
+        state = merge_video_states(read_newest(spark, versions, "state"), state)
+    crawls = batch.select("aweme_id", "crawled_at").distinct()
+    version = write_version(spark, table, {"crawls": crawls, "state": state})
+    return videos_of_state(read_newest(spark, [version], "state"))
 
 
 def video_daily_snapshots(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> DataFrame:
@@ -211,7 +211,7 @@ def engagement_rates(spark: SparkSession, root: str) -> DataFrame:
 def completion_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per played video: finish rate and mean share of the video watched per play."""
     clean = load_clean_actions(spark, root).filter(F.col("action").isin("play", "finish"))
-    dur = load_current_videos(spark, root).select("aweme_id", "duration_ms")
+    dur = joinable_videos(spark, root, "duration_ms")
     rows = clean.join(dur, "aweme_id", "left")
     ratio = F.when(
         (F.col("action") == "play") & F.col("watch_ms").isNotNull() & (F.col("duration_ms") > 0),
@@ -230,7 +230,7 @@ def completion_rates(spark: SparkSession, root: str) -> DataFrame:
 def video_lifecycle_curve(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Plays of each video by whole days since its publication (days 0 to 29)."""
     plays = _play_rows(spark, root).select("aweme_id", "ts")
-    created = load_current_videos(spark, root).select("aweme_id", "create_time")
+    created = joinable_videos(spark, root, "create_time")
     age_us = F.unix_micros("ts") - F.unix_micros("create_time")
     day_since = F.floor(age_us / F.lit(86_400_000_000))
     return (
@@ -267,7 +267,7 @@ def first_day_stats_of(clean: DataFrame, videos: DataFrame) -> DataFrame:
 
 def first_day_stats(spark: SparkSession, root: str) -> DataFrame:
     """Plays, likes, shares, comments and viewers in each video's first 24 hours."""
-    return first_day_stats_of(load_clean_actions(spark, root), load_current_videos(spark, root))
+    return first_day_stats_of(load_clean_actions(spark, root), joinable_videos(spark, root, "create_time"))
 
 
 def _n(act: str):
@@ -276,7 +276,7 @@ def _n(act: str):
 
 def creator_of_actions(spark: SparkSession, root: str) -> DataFrame:
     """Clean actions with the creator (author_uid) of the video; never-crawled videos left out."""
-    authors = load_current_videos(spark, root).select("aweme_id", "author_uid")
+    authors = joinable_videos(spark, root, "author_uid")
     return load_clean_actions(spark, root).join(authors, "aweme_id")
 
 
@@ -318,7 +318,7 @@ def enriched_actions(spark: SparkSession, root: str) -> DataFrame:
     """Clean actions with the actor's account attributes and the video's current attributes."""
     clean = load_clean_actions(spark, root)
     accounts = read_table(spark, root, "accounts").select("uid", "gender", "birth_year", "province_code")
-    videos = load_current_videos(spark, root).select("aweme_id", "author_uid", "duration_ms", "music_id")
+    videos = joinable_videos(spark, root, "author_uid", "duration_ms", "music_id")
     return (
         clean.join(accounts, "uid", "left")
         .join(videos, "aweme_id", "left")
@@ -341,7 +341,7 @@ def user_activity_features(spark: SparkSession, root: str) -> DataFrame:
         F.avg(F.when(F.col("action") == "play", F.col("watch_ms"))).alias("avg_watch_ms"),
         F.count_distinct(F.when(F.col("action") == "play", F.col("aweme_id"))).alias("videos"),
     )
-    authors = load_current_videos(spark, root).select("aweme_id", "author_uid")
+    authors = joinable_videos(spark, root, "author_uid")
     played = clean.filter(F.col("action") == "play").select("uid", "aweme_id").distinct()
     creators = played.join(authors, "aweme_id").groupBy("uid").agg(F.count_distinct("author_uid").alias("creators"))
     return base.join(creators, "uid", "left").select(

@@ -174,8 +174,8 @@ def stream_ingest_actions(spark: SparkSession, landing: str, table: str, quarant
     Each micro-batch is cleaned as the batch job does (earliest copy per
     action_id within the batch, normalised columns). Rows whose action_id is
     already in the table are left out; since files arrive in order of
-    ``received_at``, the stored copy is the earliest. The lookup reads only the
-    ``event_date`` partitions the batch touches. A replayed batch finds its own
+    ``received_at``, the stored copy is the earliest. The lookup covers the
+    batch's range of ids on every day, since a resend may carry another time. A replayed batch finds its own
     rows already stored and adds nothing, so restarts never double rows.
     Unknown action types go to the quarantine table.
     """
@@ -191,9 +191,9 @@ def stream_ingest_actions(spark: SparkSession, landing: str, table: str, quarant
         )
         bad = rows.filter(~F.col("good")).select(*batch.columns, "event_date", F.lit("unknown_action").alias("reason"))
         if path_exists(spark, table):
-            days = [r[0] for r in good.select("event_date").distinct().collect()]
+            lowest, highest = good.agg(F.min("action_id"), F.max("action_id")).first()
             stored = (spark.read.schema("action_id bigint, event_date date").parquet(table)
-                      .filter(F.col("event_date").isin(days)).select("action_id"))
+                      .filter(F.col("action_id").between(lowest, highest)).select("action_id"))
             good = good.join(stored, "action_id", "left_anti")
         good.write.mode("append").partitionBy("event_date").parquet(table)
         if path_exists(spark, quarantine):
