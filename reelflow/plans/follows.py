@@ -22,7 +22,7 @@ from reelflow import LOCAL_TZ
 from reelflow.functions.time import local_date
 from reelflow.operators.components import connected_components
 from reelflow.operators.topn import top_n
-from reelflow.session import checkpoint_root
+from reelflow.session import checkpoint_root, fixed_plans
 from reelflow.sources.tables import read_table
 
 PAIR = ["follower_uid", "followee_uid"]
@@ -146,7 +146,7 @@ def _partitions(spark: SparkSession) -> int:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 400, rounds_per_job: int = 15) -> DataFrame:
+             rounds_per_job: int = 15) -> DataFrame:
     """PageRank of ``nodes`` (column ``uid``) over directed ``edges`` (src, dst).
 
     rank(v) = (1 - d) / N + d * (sum of rank(u) / outdeg(u) over in-edges
@@ -160,7 +160,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
     Edges carry 1 / outdeg(src) and are partitioned by src once; each round is
     one left join of the node values with their out-edges and one aggregation
-    by destination with a map-side partial sum.
+    by destination with a map-side partial sum. Adaptive execution is off during
+    the rounds: with it a checkpoint loses its partitioning and every round would
+    move all edges again. Each round shrinks the change by the damping factor, so
+    the loop ends.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -168,6 +171,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     n = nodes.count()
     if n == 0:
         return nodes.select("uid", F.lit(None).cast("double").alias("rank"))
+    with fixed_plans(spark):
+        values = _iterate_rank(nodes, edges, n, damping, tol, rounds_per_job, parts)
+    total = values.agg(F.sum("x")).first()[0]
+    return values.select("uid", (F.col("x") / F.lit(total)).alias("rank"))
+
+
+def _iterate_rank(nodes: DataFrame, edges: DataFrame, n: int, damping: float, tol: float, rounds_per_job: int, parts: int) -> DataFrame:
+    """Node values ``x`` (uid, x) of the linear system of :func:`pagerank`."""
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = (
         edges.join(outdeg, "src")
@@ -192,18 +203,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             (F.lit(teleport) + F.sum("c")).alias("x"), F.max("old").alias("_old")
         ).withColumnRenamed("node", "uid")
 
-    done_rounds = 0
-    while done_rounds < max_iter:
+    while True:
         x = values
-        for _ in range(min(rounds_per_job, max_iter - done_rounds)):
+        for _ in range(rounds_per_job):
             x = step(x.select("uid", "x"))
-            done_rounds += 1
         values = x.checkpoint()
         change = values.agg(F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0]
         if change < tol:
-            break
-    total = values.agg(F.sum("x")).first()[0]
-    return values.select("uid", (F.col("x") / F.lit(total)).alias("rank"))
+            return values
 
 
 def influence_rank(spark: SparkSession, root: str) -> DataFrame:
