@@ -350,6 +350,36 @@ def user_activity_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recrawl_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Videos played since their last crawl, or never crawled, with the plays missed since."""
+    videos = joinable_videos(spark, root, "last_crawled_at", "status")
+    missed = _play_rows(spark, root).select("aweme_id", "ts").join(videos, "aweme_id", "left").filter(
+        F.col("last_crawled_at").isNull() | (F.col("ts") > F.col("last_crawled_at"))
+    )
+    return missed.groupBy("aweme_id").agg(
+        F.max("last_crawled_at").alias("last_crawled_at"), F.max("status").alias("status"), F.count(F.lit(1)).alias("plays_since")
+    )
+
+
+def creator_retention_of_viewers(spark: SparkSession, root: str) -> DataFrame:
+    """Per creator and week: viewers of the week before, and how many of them watch the creator again.
+
+    Weeks are compared within one (creator, viewer), so a popular creator's viewers
+    never meet in one task. The week after the last play is left out.
+    """
+    plays = creator_of_actions(spark, root).filter((F.col("action") == "play") & F.col("uid").isNotNull())
+    weeks = plays.select("author_uid", "uid", week_start("event_date").alias("week")).distinct()
+    next_week = F.lead("week").over(Window.partitionBy("author_uid", "uid").orderBy("week"))
+    after = F.date_add("week", 7)
+    kept = weeks.select("author_uid", after.alias("week_start"), F.coalesce(next_week == after, F.lit(False)).alias("back"))
+    counts = stored(
+        kept.groupBy("author_uid", "week_start").agg(F.count(F.lit(1)).alias("last_week_viewers"), F.count_if("back").alias("returned")),
+        "viewer-retention",
+    )
+    latest = counts.agg(F.date_sub(F.max("week_start"), 7)).scalar()
+    return counts.filter(F.col("week_start") <= latest).withColumn("rate", F.col("returned") / F.col("last_week_viewers"))
+
+
 def anomaly_daily_plays(spark: SparkSession, root: str, min_plays: int = 100, days: int = 14, sigmas: float = 3.0) -> DataFrame:
     """Video days whose plays exceed the mean of the previous 14 calendar days by 3 standard deviations.
 
@@ -607,3 +637,16 @@ SELECT author_uid, count(DISTINCT aweme_id) AS videos, max(create_time) AS last_
        CAST(floor((epoch_us((SELECT max(create_time) FROM cur)) - epoch_us(max(create_time))) / 86400000000) AS INTEGER) AS days_since,
        floor((epoch_us((SELECT max(create_time) FROM cur)) - epoch_us(max(create_time))) / 86400000000) >= 30 AS churned
 FROM cur GROUP BY author_uid"""
+
+RECRAWL_QUEUE_SQL = "WITH " + CLEAN_ACTIONS_SQL + "," + CURRENT_VIDEOS_SQL + """
+SELECT aweme_id, any_value(last_crawled_at) AS last_crawled_at, any_value(status) AS status, count(*) AS plays_since
+FROM clean LEFT JOIN cur USING (aweme_id)
+WHERE action = 'play' AND (last_crawled_at IS NULL OR ts > last_crawled_at) GROUP BY 1"""
+
+CREATOR_RETENTION_OF_VIEWERS_SQL = "WITH " + CLEAN_ACTIONS_SQL + "," + CURRENT_VIDEOS_SQL + """,
+w AS (SELECT DISTINCT author_uid, uid, CAST(date_trunc('week', event_date) AS DATE) AS week
+      FROM clean JOIN cur USING (aweme_id) WHERE action = 'play' AND uid IS NOT NULL)
+SELECT a.author_uid, CAST(a.week + INTERVAL 7 DAY AS DATE) AS week_start, count(*) AS last_week_viewers,
+       count(b.uid) AS returned, count(b.uid) / count(*) AS rate
+FROM w a LEFT JOIN w b ON b.author_uid = a.author_uid AND b.uid = a.uid AND b.week = a.week + INTERVAL 7 DAY
+WHERE a.week < (SELECT max(week) FROM w) GROUP BY 1, 2"""
