@@ -129,7 +129,7 @@ def test_pagerank_matches_power_iteration(spark):
 
 def test_connected_components(spark):
     links = spark.createDataFrame([(5, 3), (3, 9), (9, 12), (20, 21), (40, 41), (41, 40)], "a bigint, b bigint")
-    got = {r.uid: r.label for r in follows.connected_components(links).collect()}
+    got = {r.id: r.component for r in follows.connected_components(links).collect()}
     assert got == {3: 3, 5: 3, 9: 3, 12: 3, 20: 20, 21: 20, 40: 40, 41: 40}
 
 
