@@ -21,10 +21,10 @@ from reelflow.session import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are not toxic."""
-    labels = chain_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = score_toxicity(docs, labels, ["junk", "toxic"], out="__chances")
-    return scored.filter(F.element_at("__chances", 2) < LEAST_TOXIC).drop("__chances")
+    """Documents that are not toxic, judged by the labelled documents of ``sf_dir``; all of them if it has none."""
+    known, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
+    scored = score_toxicity(docs, chain_labels(labels), ["junk", "toxic"], out="__chances", known=known)
+    return scored.filter(F.coalesce(F.element_at("__chances", 2) < LEAST_TOXIC, F.lit(True))).drop("__chances")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -138,19 +138,23 @@ def _score(model: list[tuple[int, int, float]], n: int, out: str):
     return run
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE, out: str = "chances") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE, out: str = "chances", known: DataFrame | None = None
+) -> DataFrame:
     """``docs`` with the probability of each of ``categories`` in the new array column ``out``.
 
     ``docs`` has ``doc_id`` and ``text``; its other columns pass through. ``labels``
     has ``doc_id`` and a 0/1 column per category, in the order of the chain. The
-    models are fitted on at most ``sample`` labelled documents and score every row.
-    A null or blank text has no features and gets the base rate; without any
-    labelled document all probabilities are one half. Rows that repeat an id are
-    scored each for itself.
+    models are fitted on at most ``sample`` labelled documents of ``known``, by
+    default ``docs`` itself, and score every row. A null or blank text has no
+    features and gets the base rate; without any labelled document nothing is known
+    and ``out`` is null. Rows that repeat an id are scored each for itself.
     """
-    texts = labelled_texts(docs, labels, categories, sample)
+    texts = labelled_texts(docs if known is None else known, labels, categories, sample)
     rows = fit_in_one_task(texts, _fit_chain(categories), "category long, feature long, weight double")
     model = [(r.category, r.feature, r.weight) for r in rows]
+    if not model:
+        return docs.withColumn(out, F.lit(None).cast(ArrayType(DoubleType())))
     return docs.mapInArrow(_score(model, len(categories), out), StructType([*docs.schema, StructField(out, ArrayType(DoubleType()))]))
 
 
@@ -160,8 +164,11 @@ def chain_labels(labels: DataFrame) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, root: str, least: float = LEAST_TOXIC) -> DataFrame:
-    """Probability of toxic content in every document, and whether it reaches ``least``."""
+    """Probability of toxic content in every document, and whether it reaches ``least``.
+
+    Without any labelled document the probability is null and no document counts as toxic.
+    """
     docs, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
     scored = score_toxicity(docs.select("doc_id", "text"), chain_labels(labels), ["junk", "toxic"])
     chance = F.element_at("chances", 2)
-    return scored.select("doc_id", chance.alias("toxicity"), (chance >= least).alias("toxic"))
+    return scored.select("doc_id", chance.alias("toxicity"), F.coalesce(chance >= least, F.lit(False)).alias("toxic"))
