@@ -29,7 +29,7 @@ from reelflow.session import stored
 LEAST = 200
 ANCHOR = 100
 
-_ROW, _STARTS, _COUNTS = "__row", "__starts", "__counts"
+_ROW, _COPY, _STARTS, _COUNTS = "__row", "__copy", "__starts", "__counts"
 _CUT = StructType([StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [StructField("kept", BinaryType())])
 
 
@@ -157,6 +157,16 @@ def _cut(text_col: str, out: str, whole_characters: bool):
     return run
 
 
+def _split_copies(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``keyed`` with one row of each that agree in id and text, and the other ones."""
+    repeated = stored(keyed.groupBy(_ROW).count().filter("count > 1").select(_ROW), "repeated-rows")
+    # Stored, so that the numbers stay what they are.
+    copies = stored(keyed.join(repeated, _ROW, "left_semi").withColumn(_COPY, F.monotonically_increasing_id()), "row-copies")
+    first = copies.groupBy(_ROW).agg(F.min(_COPY).alias(_COPY))
+    kept, later = (copies.join(first, [_ROW, _COPY], how).select(*keyed.columns) for how in ("left_semi", "left_anti"))
+    return keyed.join(repeated, _ROW, "left_anti").select(*keyed.columns).unionByName(kept), later
+
+
 def remove_repeats(
     docs: DataFrame, keep_first: bool = False, whole_characters: bool = False, id_col: str = "doc_id", text_col: str = "text", out: str = "cut"
 ) -> DataFrame:
@@ -168,11 +178,13 @@ def remove_repeats(
     is left. The new struct column ``out`` has ``n_bytes``, ``n_removed``,
     ``n_spans`` (runs of removed bytes) and ``kept``, the remaining bytes, with
     ``whole_characters`` without the rest of characters cut in two. A null text
-    counts as empty; texts below ``LEAST`` bytes stay as they are. Rows that agree
-    in id and text lose the same, in any order. Other columns pass through.
+    counts as empty; texts below ``LEAST`` bytes stay as they are. Of rows that agree
+    in id and text any one counts as the first. Other columns pass through.
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.withColumn(_ROW, F.xxhash64(id_col, text_col))
+    keyed, later = docs.withColumn(_ROW, F.xxhash64(id_col, text_col)), None
+    if keep_first:
+        keyed, later = _split_copies(keyed)
     first = F.col(id_col).cast("long") if keep_first else F.lit(0).cast("long")  # only the first occurrence depends on the order of ids
     source = keyed.select(first.alias("id"), F.col(text_col).alias("text"), F.col(_ROW).alias("row"))
 
@@ -201,7 +213,12 @@ def remove_repeats(
 
     spans = listed(settled.filter("whole").select("row", "start", "n").unionByName(single)).toDF(_ROW, _STARTS, _COUNTS)
     result = StructType([*docs.schema, StructField(out, _CUT)])
-    return keyed.join(spans, _ROW, "left").select(*docs.columns, _ROW, _STARTS, _COUNTS).mapInArrow(_cut(text_col, out, whole_characters), result)
+    spanned = keyed.join(spans, _ROW, "left").select(*docs.columns, _ROW, _STARTS, _COUNTS)
+    if later is not None:
+        n_factors = F.octet_length(text_col) - (LEAST - 1)
+        whole = [F.when(n_factors > 0, F.array(x)).alias(c) for x, c in ((F.lit(0), _STARTS), (n_factors, _COUNTS))]
+        spanned = spanned.unionByName(later.select(*docs.columns, _ROW, *whole))
+    return spanned.mapInArrow(_cut(text_col, out, whole_characters), result)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_near_duplicates(docs, texts, n_words, percent):
 
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_passages(docs, texts, keep_first):
-    rows = sorted(((i if i is not None else -1, text or "") for i, text in texts if i != 41))
+    rows = sorted(((i if i is not None else -1, text or "") for i, text in texts))
     starts = {}
     for n, (_, text) in enumerate(rows):
         for at in range(len(text.encode()) - LEAST + 1):
@@ -45,12 +45,12 @@ def test_repeated_passages(docs, texts, keep_first):
     for places in starts.values():
         for n, at in places[1 if keep_first else 0 :] if len(places) > 1 else ():
             gone[n][at : at + LEAST] = True
-    want = {i: np.frombuffer(text.encode(), np.uint8)[~g].tobytes() for (i, text), g in zip(rows, gone)}
-    found = remove_repeats(docs.filter("doc_id is null or doc_id != 41"), keep_first)
+    want = Counter((i, np.frombuffer(text.encode(), np.uint8)[~g].tobytes()) for (i, text), g in zip(rows, gone))
+    found = remove_repeats(docs, keep_first)
     assert found.columns == [*docs.columns, "cut"]
-    got = {r.doc_id if r.doc_id is not None else -1: r.cut for r in found.collect()}
-    assert {i: bytes(cut.kept) for i, cut in got.items()} == want
-    assert all(cut.n_bytes - cut.n_removed == len(cut.kept) for cut in got.values())
+    got = [(r.doc_id if r.doc_id is not None else -1, r.cut) for r in found.collect()]
+    assert Counter((i, bytes(cut.kept)) for i, cut in got) == want
+    assert all(cut.n_bytes - cut.n_removed == len(cut.kept) for _, cut in got)
 
 
 def vectors(spark):

@@ -1,9 +1,12 @@
 """Pipeline stages on small tables made up for the tests."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
 from reelflow.llm.toxicity import document_toxicity
+from tests.llm.conftest import sentence
 from tests.llm.test_models_and_mix import labelled
 
 
@@ -29,3 +32,9 @@ def test_no_document_is_toxic_without_labels(spark, folder, tmp_path):
     spark.read.parquet(f"{folder}/labels.parquet").filter("false").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 1200
     assert document_toxicity(spark, str(tmp_path)).filter("not toxic").count() == 1200
+
+
+def test_one_of_equal_documents_without_an_id_keeps_its_text(spark):
+    text = sentence(random.Random(6), 80)
+    docs = spark.createDataFrame([(None, text), (None, text), (5, text)], "doc_id long, text string")
+    assert [r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()] == [text]
