@@ -28,11 +28,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that of the smallest id; rows without an id stay."""
-    found = near_duplicate_components(docs)
-    first = found.filter("id = component").select(F.col("id").alias("__id")).distinct()
-    kept = docs.join(first, docs.doc_id == F.col("__id"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter("doc_id is null"))
+    """One document of each group of near duplicates, that of the smallest id; rows without an id stay.
+
+    Different texts may have the same id, so documents are told apart by id and text.
+    """
+    keyed = docs.withColumn("__row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    found = near_duplicate_components(keyed, id_col="__row").filter("id is not null").select(F.col("id").alias("__row"), "component").distinct()
+    ids = keyed.filter("doc_id is not null").select("__row", "doc_id").distinct()
+    first = found.join(ids, "__row").groupBy("component").agg(F.min(F.struct("doc_id", "__row")).alias("first")).select("first.__row")
+    kept = keyed.join(first, "__row", "left_semi").dropDuplicates(["__row"])
+    return kept.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +53,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, in its order."""
-    plan = mix_plan(docs).filter("copies > 0").select(F.col("id").alias("__id"), "source_size", "target", "copies", "finish")
-    plan = plan.dropDuplicates(["__id"])
+    plan = mix_plan(docs).filter("copies > 0").select(F.col("id").alias("__id"), F.col("source").alias("__source"), "source_size", "target", "copies", "finish")
+    plan = plan.dropDuplicates(["__id", "__source"])
     round_time = F.coalesce(F.col("source_size") / F.nullif(F.col("target"), F.lit(0.0)), F.lit(0.0))
-    taken = docs.join(plan.select("__id", "copies", "finish", round_time.alias("round")), docs.doc_id.eqNullSafe(F.col("__id")))
+    same = docs.doc_id.eqNullSafe(F.col("__id")) & docs.source.eqNullSafe(F.col("__source"))
+    taken = docs.join(plan.select("__id", "__source", "copies", "finish", round_time.alias("round")), same)
     copies = taken.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     return copies.orderBy(F.col("finish") + F.col("__copy") * F.col("round"), "doc_id").select(*docs.columns)
 

@@ -1,6 +1,7 @@
 """Pipeline stages on small tables made up for the tests."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -34,6 +35,15 @@ def test_no_document_is_toxic_without_labels(spark, folder, tmp_path):
     assert document_toxicity(spark, str(tmp_path)).filter("not toxic").count() == 1200
 
 
+def test_different_texts_of_one_id_stay(spark):
+    draw = random.Random(4)
+    one, other, third = (sentence(draw, 80) for _ in range(3))
+    rows = [(1, one), (1, other), (1, one), (2, other + " more"), (3, third), (0, third + " more"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (1, other), (0, third + " more"), (None, one)])
+
+
 def test_one_of_equal_documents_without_an_id_keeps_its_text(spark):
     text = sentence(random.Random(6), 80)
     docs = spark.createDataFrame([(None, text), (None, text), (5, text)], "doc_id long, text string")
