@@ -8,8 +8,9 @@ and restart neither loses nor doubles output:
   emitted once, when it can no longer change, and its state is then dropped;
 * lateness is a rule on each row (arrival minus event time), applied before
   anything else, so which rows count does not depend on how files are cut into
-  micro-batches; the watermark delay is longer than the allowed lateness by a
-  margin for client clocks that run ahead, so it only bounds state;
+  micro-batches; the watermark follows the arrival time, which no client clock
+  can move, and its delay is longer than the allowed lateness by a margin for
+  files out of order, so it only bounds state;
 * duplicate sends are removed with ``dropDuplicatesWithinWatermark``, whose
   state expires with the watermark;
 * ``foreachBatch`` sinks write each micro-batch to its own folder keyed by the
@@ -32,6 +33,10 @@ from reelflow.session import path_exists
 from reelflow.sources.tables import read_stream
 
 
+#: Metadata key under which Spark keeps a column's watermark delay.
+_DELAY = "spark.watermarkDelayMs"
+
+
 def _read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -64,14 +69,21 @@ def _batch_folder(sink: str, batch_id: int) -> str:
 
 
 def on_time_actions(raw: DataFrame, max_delay_s: int, watermark: str) -> DataFrame:
-    """Known actions that arrived at most ``max_delay_s`` after their event time, one per action_id."""
+    """Known actions that arrived at most ``max_delay_s`` after their event time, one per action_id.
+
+    The watermark is measured on ``received_at`` and then applied to ``ts``: Spark
+    takes the column that carries the delay in its metadata as the event time.
+    """
     act = F.lower(F.trim(F.col("action")))
     rows = (
         raw.withColumn("action", act)
         .filter(F.col("action").isin(*ACTION_TYPES))
         .filter(seconds_between("received_at", "ts") <= max_delay_s)
     )
-    return rows.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["action_id"])
+    rows = rows.withWatermark("received_at", watermark)
+    delay = {_DELAY: rows.schema["received_at"].metadata[_DELAY]}
+    timed = rows.select("action_id", "uid", "aweme_id", "action", F.col("ts").alias("ts", metadata=delay))
+    return timed.dropDuplicatesWithinWatermark(["action_id"])
 
 
 def window_counts(raw: DataFrame, width: str = "10 minutes", max_delay_s: int = 3600,

@@ -68,3 +68,24 @@ def test_stream_sessions_close_after_gap(spark, tmp_path):
     out = jobs.stream_sessions(spark, landing, sink, ckpt)
     got = sorted((r.uid, r.session_start, r.events) for r in out.collect())
     assert got == [(1, minutes(0), 2), (1, minutes(60) + dt.timedelta(microseconds=1), 1)]
+
+
+def test_a_client_clock_ahead_drops_no_plays_of_others(spark, tmp_path):
+    landing = os.path.join(str(tmp_path), "landing")
+    add_file(spark, landing, [action(1, minutes(1), minutes(1)), action(2, minutes(500), minutes(2), uid=2)])
+    add_file(spark, landing, [action(3, minutes(3), minutes(12)), action(4, minutes(4), minutes(12), uid=3)])
+    add_file(spark, landing, [action(5, minutes(5), minutes(13)), action(2, minutes(500), minutes(400), uid=2)])
+    add_file(spark, landing, [action(6, minutes(900), minutes(900))])
+
+    def run(job, **options):
+        sink, ckpt = (os.path.join(str(tmp_path), f"{job.__name__}-{p}") for p in ("sink", "ckpt"))
+        return job(spark, landing, sink, ckpt, **options).collect()
+
+    counts = {(r.window_start, r.events) for r in run(jobs.stream_window_counts)}
+    assert counts == {(minutes(0), 4), (minutes(500), 1)}
+    trending = {(r.window_start, r.plays) for r in run(jobs.stream_trending_videos)}
+    assert trending == {(minutes(10 * k), 4) for k in range(-5, 1)} | {(minutes(10 * k), 1) for k in range(45, 51)}
+    alerts = {(r.window_start, r.plays, r.first_alert) for r in run(jobs.stream_hot_video_alert, min_plays=4)}
+    assert alerts == {(minutes(0), 4, True)}
+    sessions = {(r.uid, r.session_start, r.events) for r in run(jobs.stream_sessions)}
+    assert sessions == {(1, minutes(1), 3), (2, minutes(500), 1), (3, minutes(4), 1)}
