@@ -5,7 +5,7 @@ vector belongs to it when it lies in the cap around it, so close vectors share
 most of their filters. The directions are all combinations of two random codes,
 one for each half of the rotated vector: a vector finds every combination that
 it exceeds from two short score lists, without scoring the combinations one by
-one. Two independent rotations make up for vectors that lie badly in one of
+one. Independent rotations make up for vectors that lie badly in one of
 them. Candidates that share filters are then compared exactly.
 """
 
@@ -24,7 +24,8 @@ from reelflow.session import stored
 
 #: Filters that a vector belongs to on average in each rotation; at a cosine of 0.98 two vectors share about half.
 FILTERS_PER_VECTOR = 48
-ROTATIONS = 2
+#: Of 64-dimensional pairs at 0.98, one rotation misses 3 in 100 among 2,000 vectors and 8 in 100 among five million.
+ROTATIONS = 4
 #: Vectors compared in one task at a time, in each of two tiles.
 TILE_VECTORS = 4096
 _ROWS = 256
@@ -127,7 +128,8 @@ def linked_vectors(vectors: DataFrame, least: float, id_col: str = "vec_id", vec
     nothing, nor do vectors of different lengths. Other columns are not read.
 
     No pair below ``least`` is linked. A pair at the limit is missed when no
-    filter holds both vectors, for cosines of 0.98 well under once in ten thousand.
+    filter holds both vectors, for cosines of 0.98 well under once in ten thousand
+    in tables of up to five million vectors; the chance grows slowly with the table.
     """
     source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

@@ -70,6 +70,17 @@ def test_linked_vectors(spark):
     assert links and got == {(i, degree[i], c, i == c) for i, c in label.items()}
 
 
+def test_isolated_pairs_are_linked(spark):
+    draw = np.random.default_rng(8)
+    one, other = draw.normal(size=(2, 6000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other *= (1 - 0.98001**2) ** 0.5 / np.linalg.norm(other, axis=1, keepdims=True)
+    pairs = np.concatenate([one, 0.98001 * one + other])
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(pairs.tolist())], "vec_id long, embedding array<double>, label int")
+    assert linked_vectors(table, 0.98).filter("n_links = 0").count() == 0
+
+
 def test_most_similar(spark):
     rows, table = vectors(spark)
     whole = {i: np.floor(256 * np.float32(v).astype(float)).astype(int) for i, v, _ in rows if v and None not in v and np.isfinite(v).all()}
