@@ -14,7 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.sources.tables import RAW_TABLES, read_table
+from reelflow.sources.tables import read_table
+
+#: Tables whose quality is reported.
+PROFILED_TABLES = (
+    "actions", "video_snapshots", "comments", "comment_labels", "accounts", "profile_snapshots", "follows", "live_gifts", "provinces",
+)
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
@@ -41,8 +46,8 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def data_quality_report(spark: SparkSession, root: str, tables=RAW_TABLES) -> DataFrame:
-    """The profile of every raw table (see :func:`write_quality_report` to persist it)."""
+def data_quality_report(spark: SparkSession, root: str, tables=PROFILED_TABLES) -> DataFrame:
+    """The profile of every table of ``PROFILED_TABLES`` (see :func:`write_quality_report` to persist it)."""
     return reduce(DataFrame.unionByName, [profile_table(read_table(spark, root, t), t) for t in tables])
 
 
@@ -67,7 +72,7 @@ def data_quality_sql(columns_by_table: dict[str, list[str]]) -> str:
 def _columns() -> dict[str, list[str]]:
     from reelflow.sources.schemas import SCHEMAS
 
-    return {t: [f.name for f in SCHEMAS[t].fields] for t in RAW_TABLES}
+    return {t: [f.name for f in SCHEMAS[t].fields] for t in PROFILED_TABLES}
 
 
 DATA_QUALITY_REPORT_SQL = data_quality_sql(_columns())

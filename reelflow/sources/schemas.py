@@ -48,6 +48,7 @@ SCHEMAS = {
         ("order_id", L), ("room_id", L), ("anchor_uid", L), ("sender_uid", L), ("gift_name", S),
         ("diamond_price", I), ("quantity", I), ("ts", T), ("status", S),
     ),
+    "live_views": _schema(("event_id", L), ("room_id", L), ("uid", L), ("ts", T), ("op", S)),
     "provinces": _schema(
         ("province_code", I), ("name", S), ("full_name", S), ("name_en", S), ("aliases", ArrayType(S)),
     ),

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "actions", "video_snapshots", "comments", "comment_labels", "accounts",
-    "profile_snapshots", "follows", "live_gifts", "provinces",
+    "profile_snapshots", "follows", "live_gifts", "live_views", "provinces",
 )
 
 
