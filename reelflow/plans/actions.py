@@ -77,7 +77,12 @@ def normalize(rows: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
 
 def clean_actions(raw: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """The clean action table: first copies with a known action type, normalised."""
-    rows = normalize(first_copies(raw), tz).filter(F.col("good"))
+    return clean_first_copies(first_copies(raw), tz)
+
+
+def clean_first_copies(first: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """:func:`clean_actions` of rows that have each action once already."""
+    rows = normalize(first, tz).filter(F.col("good"))
     return rows.select(
         "action_id", "uid", "aweme_id", F.col("act").alias("action"), "ts", "received_at", "event_date",
         F.col("watch_ms_ok").alias("watch_ms"), "device", "app_version", "ext_valid", "enter_from", "pos",

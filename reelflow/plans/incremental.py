@@ -7,14 +7,16 @@ the table equals the whole-input daily video metrics, whatever the cuts.
 
 State, all under one folder:
 
-* ``seen/batch=<id>``: the action ids a batch counted. A later copy of an id is
-  left out by an anti-join over the id range of the new batch, whatever day the
-  copy is dated to. Ids grow with arrival time, so the range skips most files.
+* ``seen/batch=<id>``: the action ids that first arrived in a batch, also those of
+  rows that count nowhere. A later copy of an id is left out by an anti-join over
+  the id range of the new batch, whatever the copy says. Ids grow with arrival
+  time, so the range skips most files.
 * ``viewers/batch=<id>/event_date=<d>``: new distinct (video, day, viewer)
   pairs, so distinct viewers can grow without recounting old rows.
-* ``metrics/<version>``: the full metrics table after a batch. It is
-  aggregated (one row per video and day), far smaller than the log.
-* ``commits``: one row per committed batch with the version it produced. A
+* ``metrics/version=<v>/event_date=<d>``: the metrics of the days that a batch
+  changed. The newest version of a day holds all its rows; other days are left
+  alone, so a batch costs what its own days hold, however long the history is.
+* ``commits``: one row per committed batch with its version and days. A
   batch counts only once its commit row exists. Folders of an interrupted run
   are rewritten by the rerun, and reads consider committed batches only, so
   a rerun of a batch, or a run stopped midway, ends as one clean run would.
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow import LOCAL_TZ
-from reelflow.plans.actions import clean_actions, daily_video_metrics_of
+from reelflow.plans.actions import clean_first_copies, daily_video_metrics_of, first_copies
 from reelflow.session import path_exists
 from reelflow.sources.tables import read_table
 
@@ -40,7 +42,7 @@ METRIC_SCHEMA = (
     "aweme_id bigint, event_date date, plays bigint, finishes bigint, likes bigint, unlikes bigint, comments bigint, "
     "shares bigint, collects bigint, follows bigint, viewers bigint, watch_ms_total bigint"
 )
-COMMIT_SCHEMA = "batch_id bigint, version string"
+COMMIT_SCHEMA = "batch_id bigint, version string, days array<date>"
 
 
 def _committed(spark: SparkSession, state: str) -> DataFrame | None:
@@ -57,8 +59,8 @@ def _committed_log(spark: SparkSession, state: str, name: str, schema: str, batc
     return df.filter(F.col("batch").isin(batches) & F.col("event_date").isin(days))
 
 
-def _counted_ids(spark: SparkSession, state: str, batches: list[int], rows: DataFrame) -> DataFrame | None:
-    """Action ids counted by ``batches`` within the id range of ``rows``."""
+def _seen_ids(spark: SparkSession, state: str, batches: list[int], rows: DataFrame) -> DataFrame | None:
+    """Action ids that arrived in ``batches`` within the id range of ``rows``."""
     if not batches:
         return None
     lowest, highest = rows.agg(F.min("action_id"), F.max("action_id")).first()
@@ -66,13 +68,25 @@ def _counted_ids(spark: SparkSession, state: str, batches: list[int], rows: Data
     return ids.filter(F.col("batch").isin(batches) & F.col("action_id").between(lowest, highest)).select("action_id")
 
 
+def _newest_days(commits: DataFrame | None) -> dict:
+    """The newest committed version of each day, one entry per day of the history."""
+    if commits is None:
+        return {}
+    newest = commits.select(F.explode("days").alias("day"), F.struct("batch_id", "version").alias("v")).groupBy("day").agg(F.max("v").alias("v"))
+    return {r.day: r.v.version for r in newest.collect()}
+
+
+def _metrics_of_days(spark: SparkSession, state: str, newest: dict) -> DataFrame:
+    folder = os.path.join(state, "metrics")
+    paths = [os.path.join(folder, f"version={version}", f"event_date={day}") for day, version in newest.items()]
+    if not paths:
+        return spark.createDataFrame([], METRIC_SCHEMA)
+    return spark.read.schema(METRIC_SCHEMA).option("basePath", folder).parquet(*paths).select(*KEY, *COUNT_COLUMNS)
+
+
 def stored_metrics(spark: SparkSession, state: str) -> DataFrame:
     """The stored metrics table (empty before the first commit)."""
-    commits = _committed(spark, state)
-    if commits is None or commits.limit(1).count() == 0:
-        return spark.createDataFrame([], METRIC_SCHEMA)
-    version = commits.orderBy(F.col("batch_id").desc()).first()["version"]
-    return spark.read.schema(METRIC_SCHEMA).parquet(os.path.join(state, "metrics", version))
+    return _metrics_of_days(spark, state, _newest_days(_committed(spark, state)))
 
 
 def apply_batch(spark: SparkSession, state: str, batch_id: int, raw: DataFrame, tz: str = LOCAL_TZ) -> None:
@@ -81,14 +95,14 @@ def apply_batch(spark: SparkSession, state: str, batch_id: int, raw: DataFrame,
     done = [r.batch_id for r in commits.select("batch_id").collect()] if commits is not None else []
     if batch_id in done:
         return
-    rows = clean_actions(raw, tz).persist()
-    days = [r.event_date for r in rows.select("event_date").distinct().collect()]
-    seen = _counted_ids(spark, state, done, rows)
-    fresh = rows if seen is None else rows.join(seen, "action_id", "left_anti")
-    fresh = fresh.persist()
+    rows = first_copies(raw).persist()
+    seen = _seen_ids(spark, state, done, rows)
+    first = (rows if seen is None else rows.join(seen, "action_id", "left_anti")).persist()
+    fresh = clean_first_copies(first, tz).persist()
+    days = [r.event_date for r in fresh.select("event_date").distinct().collect()]
 
     tag = f"batch={batch_id}"
-    fresh.select("action_id").write.mode("overwrite").parquet(os.path.join(state, "seen", tag))
+    first.select("action_id").write.mode("overwrite").parquet(os.path.join(state, "seen", tag))
     pairs = fresh.filter((F.col("action") == "play") & F.col("uid").isNotNull()).select(*KEY, "uid").distinct()
     known = _committed_log(spark, state, "viewers", "aweme_id bigint, uid bigint", done, days)
     if known is not None:
@@ -100,13 +114,14 @@ def apply_batch(spark: SparkSession, state: str, batch_id: int, raw: DataFrame,
     delta = daily_video_metrics_of(fresh).drop("viewers").join(
         new_pairs.groupBy(*KEY).agg(F.count(F.lit(1)).alias("viewers")), KEY, "full"
     ).select(*KEY, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS])
-    merged = stored_metrics(spark, state).unionByName(delta).groupBy(*KEY).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
-    )
+    newest = _newest_days(commits)
+    before = _metrics_of_days(spark, state, {day: newest[day] for day in days if day in newest})
+    merged = before.unionByName(delta).groupBy(*KEY).agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
     version = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("overwrite").parquet(os.path.join(state, "metrics", version))
-    spark.createDataFrame([(batch_id, version)], COMMIT_SCHEMA).write.mode("append").parquet(
+    merged.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(os.path.join(state, "metrics", f"version={version}"))
+    spark.createDataFrame([(batch_id, version, days)], COMMIT_SCHEMA).write.mode("append").parquet(
         os.path.join(state, "commits"))
+    first.unpersist()
     fresh.unpersist()
     rows.unpersist()
 

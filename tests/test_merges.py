@@ -76,6 +76,18 @@ def test_resend_dated_to_another_day_counts_once(spark, tmp_path):
     assert [(r.event_date.day, r.plays) for r in rows] == [(1, 1)]
 
 
+def test_a_rejected_first_copy_still_decides_and_other_days_stay(spark, tmp_path):
+    state, noon = str(tmp_path / "state"), dt.datetime(2025, 6, 1, 12)
+    unknown = _plays(spark, (7, noon, noon, None)).withColumn("action", F.lit("dance"))
+    incremental.apply_batch(spark, state, 0, unknown.unionByName(_plays(spark, (8, noon, noon, None))))
+    before = incremental.stored_metrics(spark, state).inputFiles()
+    later = noon + dt.timedelta(days=2)
+    incremental.apply_batch(spark, state, 1, _plays(spark, (7, noon, later, None), (9, later, later, None)))
+    found = incremental.stored_metrics(spark, state)
+    assert sorted((r.event_date.day, r.plays, r.viewers) for r in found.collect()) == [(1, 1, 1), (3, 1, 1)]
+    assert set(before) < set(found.inputFiles())
+
+
 def test_ext_is_valid_only_as_one_whole_object(spark):
     at = dt.datetime(2025, 6, 1)
     texts = {

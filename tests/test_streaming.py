@@ -89,3 +89,26 @@ def test_a_client_clock_ahead_drops_no_plays_of_others(spark, tmp_path):
     assert alerts == {(minutes(0), 4, True)}
     sessions = {(r.uid, r.session_start, r.events) for r in run(jobs.stream_sessions)}
     assert sessions == {(1, minutes(1), 3), (2, minutes(500), 1), (3, minutes(4), 1)}
+
+
+def test_the_first_copy_decides(spark, tmp_path):
+    landing, sink, table, quarantine = (os.path.join(str(tmp_path), p) for p in ("landing", "sink", "table", "quarantine"))
+
+    def run():
+        counts = jobs.stream_window_counts(spark, landing, sink, os.path.join(str(tmp_path), "ckpt-counts"))
+        stored = jobs.stream_ingest_actions(spark, landing, table, quarantine, os.path.join(str(tmp_path), "ckpt-ingest"))
+        return {(r.window_start, r.action): r.events for r in counts.collect()}, sorted((r.action_id, r.action) for r in stored.collect())
+
+    add_file(spark, landing, [
+        action(1, minutes(0), minutes(70)), action(1, minutes(69), minutes(75)),  # late at first, dated anew when sent again
+        action(2, minutes(71), minutes(71), "dance"), action(3, minutes(72), minutes(72)), action(4, minutes(74), minutes(74)),
+    ])
+    run()
+    add_file(spark, landing, [
+        action(1, minutes(76), minutes(80)), action(2, minutes(71), minutes(81)), action(3, minutes(90), minutes(90), "like"),
+        action(5, minutes(900), minutes(900)),
+    ])
+    for _ in range(2):
+        counts, stored = run()
+        assert counts == {(minutes(70), "play"): 2}
+        assert stored == [(1, "play"), (3, "play"), (4, "play"), (5, "play")]
