@@ -21,13 +21,22 @@ def committed_versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(f.getPath().getParent().getParent()) for f in found or [])
 
 
+def new_version(spark: SparkSession, path: str) -> str:
+    """A folder for the next version under ``path``; nobody reads it before :func:`commit_version`."""
+    return os.path.join(path, f"version-{len(committed_versions(spark, path)):09d}-{uuid.uuid4().hex[:8]}")
+
+
+def commit_version(version: str, contents: DataFrame) -> None:
+    """Make the tables written to ``version`` the current ones, with ``contents`` as the record of the commit."""
+    contents.write.parquet(os.path.join(version, "committed"))
+
+
 def write_version(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> str:
     """Write ``tables`` as the next version under ``path``; returns its folder."""
-    number = len(committed_versions(spark, path))
-    version = os.path.join(path, f"version-{number:09d}-{uuid.uuid4().hex[:8]}")
+    version = new_version(spark, path)
     for name, df in tables.items():
         df.write.parquet(os.path.join(version, name))
-    spark.range(1).write.parquet(os.path.join(version, "committed"))
+    commit_version(version, spark.range(1))
     return version
 
 
