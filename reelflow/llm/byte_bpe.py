@@ -25,7 +25,6 @@ from reelflow.llm.text_pieces import PieceMemory
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer pieces are encoded one by one, merging a pair wherever it occurs.
 MATRIX_BYTES = 256
-TEXTS_AT_ONCE = 256
 
 _NONE = np.int32(2**31 - 1)
 
@@ -151,9 +150,13 @@ class ByteBpe:
         tokens[at] = merged
         return np.delete(tokens, at + 1)
 
+    def sizes(self, ids: np.ndarray) -> np.ndarray:
+        """The number of bytes of each id."""
+        return self.offsets[ids + 1] - self.offsets[ids]
+
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all ids, one after the other."""
-        starts, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
+        starts, sizes = self.offsets[ids], self.sizes(ids)
         ends = np.cumsum(sizes)
         return self.text[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
@@ -162,21 +165,21 @@ class ByteBpe:
 def _encoder(path: str) -> tuple[ByteBpe, PieceMemory]:
     with open(path, "rb") as lines:
         bpe = ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
-    return bpe, PieceMemory(bpe.encode, b"".join)
+    return bpe, PieceMemory(bpe.encode)
 
 
 def _code(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, encode = _encoder(path)
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                rows = encode(part.column("text").to_pylist())
-                ids = np.frombuffer(b"".join(rows), np.int32)
-                ends = np.cumsum([0, *(len(row) // 4 for row in rows)])
-                decoded = [bpe.decode(ids[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            for first, ids, ends in encode(batch.column("text")):
+                decoded = np.cumsum(np.concatenate([[0], bpe.sizes(ids)]))[ends].astype(np.int32)
+                texts = [None, pa.py_buffer(decoded), pa.py_buffer(bpe.decode(ids))]
                 yield pa.record_batch(
-                    [part.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(decoded, pa.binary())],
+                    [
+                        batch.column("id").slice(first, len(ends) - 1), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                        pa.Array.from_buffers(pa.binary(), len(ends) - 1, texts),
+                    ],
                     ["id", "ids", "decoded"],
                 )
 

@@ -1,43 +1,77 @@
-"""Cutting texts where no tokenizer of this package can join them, and remembering the pieces.
+"""Token ids of many texts at once, from the ids of their distinct pieces.
 
 The split patterns of the byte-level and word vocabularies never match across
 the border between other text and the white space after it, so a text's tokens
 are those of its pieces cut there. Corpora repeat most of their words, which
-makes it far cheaper to encode each distinct piece once.
+makes it far cheaper to encode each distinct piece once. Cutting, finding the
+distinct pieces and gathering their ids work on whole arrays, without Python code
+for each word.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+
+from reelflow.llm.text_arrays import slices
+
 #: Unicode white space. The separators U+001C to U+001F don't belong to it, other than in Python's ``\\s``.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WHITE_SPACE = re.compile(f"[{_SPACE}]")
-PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: The same beyond ASCII, in UTF-8.
+_WIDE_SPACE = re.compile(b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+_ASCII_SPACE = np.zeros(256, bool)
+_ASCII_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes of text handled at once; one longer text is handled alone.
+SLICE_BYTES = 1 << 22
 #: Pieces remembered by one Python worker; beyond that the half learned last, which is mostly rare, is forgotten.
 MEMORY = 800_000
 #: Longer pieces are encoded each time, so that the memory stays bounded.
 LONG_PIECE = 64
 
 
+def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the pieces of several texts start: at each text and at ASCII white space after anything but white space."""
+    space = _ASCII_SPACE[data]
+    after_space = np.zeros(len(data), bool)
+    after_space[1:] = space[:-1]
+    ends = [m.end() for m in _WIDE_SPACE.finditer(data)] if len(data) and data.max() >= 0xC2 else []
+    ends = np.array(ends, np.int64)
+    after_space[ends[ends < len(data)]] = True
+    starts = space & ~after_space
+    starts[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
+    return np.flatnonzero(starts)
+
+
 class PieceMemory:
-    """Encodes texts piece by piece.
+    """Encodes texts piece by piece; ``encode`` turns a list of distinct pieces into their ids, as 32-bit integers in bytes."""
 
-    ``encode`` turns a list of distinct pieces into the list of their results,
-    and ``combine`` the results of a text's pieces into that of the text.
-    """
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self.encode, self.known = encode, {}
 
-    def __init__(self, encode: Callable[[list[str]], list], combine: Callable[[Iterable], object]):
-        self.encode, self.combine, self.known = encode, combine, {}
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Consecutive rows of ``texts`` at a time: the first row, the ids of all these rows and the n + 1 offsets of each row's ids."""
+        for first, data, bounds in slices(texts, SLICE_BYTES):
+            starts = piece_starts(data, bounds)
+            ends = np.append(starts, len(data)).astype(np.int32)
+            pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
+            results = self._results(pieces.dictionary.to_pylist())
+            known, lengths = np.frombuffer(b"".join(results), np.int32), np.array([len(r) // 4 for r in results], np.int64)
+            at = pieces.indices.to_numpy()
+            sizes = lengths[at]
+            upto = np.concatenate([[0], np.cumsum(sizes)])
+            ids = known[np.repeat((np.cumsum(lengths) - lengths)[at] - upto[:-1], sizes) + np.arange(upto[-1])]
+            yield first, ids, upto[np.searchsorted(starts, bounds)]
 
-    def __call__(self, texts: list[str | None]) -> list:
+    def _results(self, pieces: list[bytes]) -> list[bytes]:
         known = self.known
-        pieces = [PIECE.findall(text or "") for text in texts]
-        new = list({piece for row in pieces for piece in row if piece not in known})
-        known.update(zip(new, self.encode(new)))
-        results = [self.combine(map(known.__getitem__, row)) for row in pieces]
+        new = [piece for piece in pieces if piece not in known]
+        known.update(zip(new, self.encode([piece.decode() for piece in new])))
+        results = [known[piece] for piece in pieces]
         for piece in new:
             if len(piece) > LONG_PIECE:
                 del known[piece]

@@ -12,7 +12,9 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from reelflow.llm.text_pieces import WHITE_SPACE, PieceMemory
 #: Characters from which a document is encoded in chunks, and of each chunk.
 CHUNK = 1 << 15
 OVERLAP = 256
-TEXTS_AT_ONCE = 512
 
 
 def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
@@ -55,19 +56,19 @@ def _counter(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return tokenizer, PieceMemory(lambda pieces: [len(e.ids) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)], sum)
+    return tokenizer, PieceMemory(lambda pieces: [np.array(e.ids, np.int32).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
 
 def _count(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, count = _counter(path)
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                texts = part.column("text").to_pylist()
-                long = {i: count_in_chunks(tokenizer, text) for i, text in enumerate(texts) if text and len(text) > CHUNK}
-                counts = count([None if i in long else text for i, text in enumerate(texts)])
-                yield pa.record_batch([part.column("id"), part.column("n_bytes"), pa.array([long.get(i, n) for i, n in enumerate(counts)], pa.int64())], ["id", "n_bytes", "n_tokens"])
+            texts = batch.column("text")
+            long = np.flatnonzero(pc.fill_null(pc.greater(pc.utf8_length(texts), CHUNK), False))
+            others = pc.if_else(pc.greater(pc.utf8_length(texts), CHUNK), None, texts)
+            counts = np.concatenate([np.zeros(0, np.int64), *(np.diff(ends) for _, _, ends in count(others))])
+            counts[long] = [count_in_chunks(tokenizer, texts[i].as_py()) for i in long.tolist()]
+            yield pa.record_batch([batch.column("id"), batch.column("n_bytes"), pa.array(counts, pa.int64())], ["id", "n_bytes", "n_tokens"])
 
     return run
 

@@ -25,7 +25,6 @@ from reelflow.session import scratch_path
 
 #: Tokens from which a shard is closed; it holds whole documents.
 SHARD_TOKENS = 1 << 21
-TEXTS_AT_ONCE = 512
 _BLOCK = 64
 
 
@@ -123,32 +122,30 @@ def _encoder(path: str) -> PieceMemory:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    encode = lambda pieces: [np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-    return PieceMemory(encode, b"".join)
+    return PieceMemory(lambda pieces: [np.array(e.ids, np.int32).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
 
 def _write_shards(path: str, end_id: int):
-    end = np.uint32(end_id).tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, number = _encoder(path), TaskContext.get().partitionId() << 32
         docs, rows, size = [], [], 0
 
         def shard():
-            lengths = [len(row) // 4 for row in rows]
-            matrix = WaveletMatrix.build(np.frombuffer(b"".join(rows), np.uint32)).to_bytes()
+            lengths = [len(row) for row in rows]
+            matrix = WaveletMatrix.build(np.concatenate(rows).astype(np.uint32)).to_bytes()
             return pa.record_batch(
                 [pa.array([number]), pa.array([sum(lengths)]), pa.array([docs], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int64())), pa.array([matrix], pa.binary())],
                 ["shard", "n_tokens", "ids", "lengths", "matrix"],
             )
 
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                for doc, row in zip(part.column("id").to_pylist(), encode(part.column("text").to_pylist())):
-                    docs.append(doc)
-                    rows.append(row + end)
-                    size += len(rows[-1]) // 4
+            names = batch.column("id").to_pylist()
+            for first, ids, ends in encode(batch.column("text")):
+                ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))  # each text's ids and the end id
+                for name, a, b in zip(names[first:], ends[:-1].tolist(), ends[1:].tolist()):
+                    docs.append(name)
+                    rows.append(ids[a:b])
+                    size += b - a
                     if size >= SHARD_TOKENS:
                         yield shard()
                         docs, rows, size, number = [], [], 0, number + 1

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -22,7 +23,9 @@ def test_byte_bpe(docs, texts, no_docs, tokenizers):
     draw = random.Random(1)
     odd = ["a" * 999, "ab" * 800 + "a", " " * 600 + "x", "a\t\n b\x1c c\x85d"] + ["".join(draw.choices("abeinrst", k=700)) for _ in range(20)]
     odd += ["".join(chr(draw.choice((32, 39, 115, draw.randint(1, 0xD7FF)))) for _ in range(80)) for _ in range(200)]
-    assert [np.frombuffer(ids, np.int32).tolist() for ids in encode(odd)] == [library.encode_ordinary(t) for t in odd]
+    odd += ["".join(draw.choices(" \t\n\x1c\x85\xa0\u2003\u3000ab'é", k=60)) for _ in range(300)]
+    found = [ids[a:b].tolist() for _, ids, ends in encode(pa.array([*odd, None, ""])) for a, b in zip(ends, ends[1:])]
+    assert found == [library.encode_ordinary(t) for t in [*odd, "", ""]]
 
 
 def test_token_counts(docs, texts, no_docs, tokenizers):
