@@ -59,22 +59,20 @@ class PieceMemory:
             starts = piece_starts(data, bounds)
             ends = np.append(starts, len(data)).astype(np.int32)
             pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
-            results = self._results(pieces.dictionary.to_pylist())
-            known, lengths = np.frombuffer(b"".join(results), np.int32), np.array([len(r) // 4 for r in results], np.int64)
-            at = pieces.indices.to_numpy()
-            sizes = lengths[at]
-            upto = np.concatenate([[0], np.cumsum(sizes)])
-            ids = known[np.repeat((np.cumsum(lengths) - lengths)[at] - upto[:-1], sizes) + np.arange(upto[-1])]
+            results = pa.array(self._results(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+            _, upto, ids = results.buffers()
+            upto = np.frombuffer(upto, np.int64, len(starts) + 1) // 4
+            ids = np.frombuffer(ids, np.int32, upto[-1]) if len(starts) else np.zeros(0, np.int32)
             yield first, ids, upto[np.searchsorted(starts, bounds)]
 
     def _results(self, pieces: list[bytes]) -> list[bytes]:
         known = self.known
-        new = [piece for piece in pieces if piece not in known]
-        known.update(zip(new, self.encode([piece.decode() for piece in new])))
-        results = [known[piece] for piece in pieces]
-        for piece in new:
-            if len(piece) > LONG_PIECE:
-                del known[piece]
+        results = list(map(known.get, pieces))
+        missing = [i for i, result in enumerate(results) if result is None]
+        for i, result in zip(missing, self.encode([pieces[i].decode() for i in missing])):
+            results[i] = result
+            if len(pieces[i]) <= LONG_PIECE:
+                known[pieces[i]] = result
         if len(known) > MEMORY:
             for piece in list(islice(reversed(known), MEMORY // 2)):
                 del known[piece]

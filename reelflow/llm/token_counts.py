@@ -9,6 +9,7 @@ change the tokens after it. Where an overlap holds no such border it is widened.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -56,7 +57,7 @@ def _counter(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return tokenizer, PieceMemory(lambda pieces: [np.array(e.ids, np.int32).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    return tokenizer, PieceMemory(lambda pieces: [array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
 
 def _count(path: str):

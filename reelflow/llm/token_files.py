@@ -20,11 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelflow.llm.text_pieces import PieceMemory
+from reelflow.llm.text_pieces import WHITE_SPACE, PieceMemory
 from reelflow.session import scratch_path
 
 #: Tokens from which a shard is closed; it holds whole documents.
 SHARD_TOKENS = 1 << 21
+#: New pieces that the tokenizer gets as one text.
+PIECES_IN_ROW = 256
 _BLOCK = 64
 
 
@@ -43,7 +45,7 @@ class WaveletMatrix:
         for level in range(width):
             ones = (ids & (1 << (width - 1 - level))).astype(bool)
             planes[level] = np.packbits(ones)
-            ids = np.concatenate((ids[~ones], ids[ones]))
+            ids = np.concatenate((ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))))
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -60,9 +62,10 @@ class WaveletMatrix:
         ids = np.zeros(self.n, np.uint16 if width <= 16 else np.uint32)
         for level in range(width - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.n).astype(bool)
-            zeros, above = self.n - int(np.count_nonzero(ones)), np.empty_like(ids)
-            above[~ones] = ids[:zeros]
-            above[ones] = ids[zeros:] | ids.dtype.type(1 << (width - 1 - level))
+            at, above = np.flatnonzero(ones), np.empty_like(ids)
+            zeros = self.n - len(at)
+            above[np.flatnonzero(~ones)] = ids[:zeros]
+            above[at] = ids[zeros:] | ids.dtype.type(1 << (width - 1 - level))
             ids = above
         return ids.astype(np.uint32)
 
@@ -122,7 +125,25 @@ def _encoder(path: str) -> PieceMemory:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return PieceMemory(lambda pieces: [np.array(e.ids, np.int32).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    sizes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])  # a character stands for a byte
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        """Pieces between white space and other text are encoded in rows, which costs the library far less than one by one."""
+        results = [b""] * len(pieces)
+        inner = [i for i, piece in enumerate(pieces) if piece[0] in " \t\n\v\f\r" and not WHITE_SPACE.match(piece[-1])]
+        rows = [inner[i : i + PIECES_IN_ROW] for i in range(0, len(inner), PIECES_IN_ROW)]
+        rows += [[i] for i in sorted(set(range(len(pieces))).difference(inner))]
+        found = tokenizer.encode_batch_fast(["".join([pieces[i] for i in row]) for row in rows], add_special_tokens=False)
+        for row, encoding in zip(rows, found):
+            ids = np.array(encoding.ids, np.int32)
+            ends = np.cumsum([len(pieces[i].encode()) for i in row])
+            cuts = [0, *(4 * np.searchsorted(np.cumsum(sizes[ids]), ends, "right")).tolist()]
+            data = ids.tobytes()
+            for i, a, b in zip(row, cuts, cuts[1:]):
+                results[i] = data[a:b]
+        return results
+
+    return PieceMemory(encode)
 
 
 def _write_shards(path: str, end_id: int):
