@@ -27,7 +27,7 @@ _WIDE_SPACE = re.compile(b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa
 _ASCII_SPACE = np.zeros(256, bool)
 _ASCII_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Bytes of text handled at once; one longer text is handled alone.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 23
 #: Pieces remembered by one Python worker; beyond that the half learned last, which is mostly rare, is forgotten.
 MEMORY = 800_000
 #: Longer pieces are encoded each time, so that the memory stays bounded.

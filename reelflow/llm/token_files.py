@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.llm.text_pieces import WHITE_SPACE, PieceMemory
+from reelflow.operators.joins import broadcast_if_small
 from reelflow.session import scratch_path
 
 #: Tokens from which a shard is closed; it holds whole documents.
@@ -210,7 +211,7 @@ def read_token_spans(spark: SparkSession, path: str) -> DataFrame:
     shards = spark.read.parquet(path)
     before = F.sum("n_tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     offsets = shards.select("shard", F.coalesce(before, F.lit(0)).alias("before"))
-    return shards.join(offsets, "shard").select("before", "ids", "lengths", "matrix").mapInArrow(
+    return shards.join(broadcast_if_small(offsets), "shard").select("before", "ids", "lengths", "matrix").mapInArrow(
         _read_shards, "id long, start long, n_tokens long, ids_crc32 long"
     )
 
