@@ -165,7 +165,7 @@ class ByteBpe:
 def _encoder(path: str) -> tuple[ByteBpe, PieceMemory]:
     with open(path, "rb") as lines:
         bpe = ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
-    return bpe, PieceMemory(bpe.encode)
+    return bpe, PieceMemory(lambda pieces: bpe.encode([piece.decode() for piece in pieces]))
 
 
 def _code(path: str):

@@ -34,6 +34,10 @@ MEMORY = 800_000
 LONG_PIECE = 64
 
 
+def ends_in_space(piece: bytes) -> bool:
+    return piece[-1] in b" \t\n\v\f\r" or piece[-1] > 127 and bool(_WIDE_SPACE.search(piece, len(piece) - 3))
+
+
 def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where the pieces of several texts start: at each text and at ASCII white space after anything but white space."""
     space = _ASCII_SPACE[data]
@@ -48,9 +52,9 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class PieceMemory:
-    """Encodes texts piece by piece; ``encode`` turns a list of distinct pieces into their ids, as 32-bit integers in bytes."""
+    """Encodes texts piece by piece; ``encode`` turns a list of distinct pieces in UTF-8 into their ids, as 32-bit integers in bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
         self.encode, self.known = encode, {}
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -69,7 +73,7 @@ class PieceMemory:
         known = self.known
         results = list(map(known.get, pieces))
         missing = [i for i, result in enumerate(results) if result is None]
-        for i, result in zip(missing, self.encode([pieces[i].decode() for i in missing])):
+        for i, result in zip(missing, self.encode([pieces[i] for i in missing])):
             results[i] = result
             if len(pieces[i]) <= LONG_PIECE:
                 known[pieces[i]] = result

@@ -57,7 +57,12 @@ def _counter(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return tokenizer, PieceMemory(lambda pieces: [array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+
+    def encode(pieces: list[bytes]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)
+        return [array("i", e.ids).tobytes() for e in found]
+
+    return tokenizer, PieceMemory(encode)
 
 
 def _count(path: str):

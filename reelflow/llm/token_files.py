@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelflow.llm.text_pieces import WHITE_SPACE, PieceMemory
+from reelflow.llm.text_pieces import PieceMemory, ends_in_space
 from reelflow.operators.joins import broadcast_if_small
 from reelflow.session import scratch_path
 
@@ -44,7 +44,7 @@ class WaveletMatrix:
         ids = ids.astype(np.uint16 if width <= 16 else np.uint32)
         planes = np.zeros((width, -(-len(ids) // 8)), np.uint8)
         for level in range(width):
-            ones = (ids & (1 << (width - 1 - level))).astype(bool)
+            ones = (ids & (1 << (width - 1 - level))) != 0
             planes[level] = np.packbits(ones)
             ids = np.concatenate((ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))))
         return cls(len(ids), planes)
@@ -62,7 +62,7 @@ class WaveletMatrix:
         width = len(self.planes)
         ids = np.zeros(self.n, np.uint16 if width <= 16 else np.uint32)
         for level in range(width - 1, -1, -1):
-            ones = np.unpackbits(self.planes[level], count=self.n).astype(bool)
+            ones = np.unpackbits(self.planes[level], count=self.n).view(bool)
             at, above = np.flatnonzero(ones), np.empty_like(ids)
             zeros = self.n - len(at)
             above[np.flatnonzero(~ones)] = ids[:zeros]
@@ -128,16 +128,16 @@ def _encoder(path: str) -> PieceMemory:
     tokenizer = Tokenizer.from_file(path)
     sizes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])  # a character stands for a byte
 
-    def encode(pieces: list[str]) -> list[bytes]:
+    def encode(pieces: list[bytes]) -> list[bytes]:
         """Pieces between white space and other text are encoded in rows, which costs the library far less than one by one."""
         results = [b""] * len(pieces)
-        inner = [i for i, piece in enumerate(pieces) if piece[0] in " \t\n\v\f\r" and not WHITE_SPACE.match(piece[-1])]
+        inner = [i for i, piece in enumerate(pieces) if piece[0] in b" \t\n\v\f\r" and not ends_in_space(piece)]
         rows = [inner[i : i + PIECES_IN_ROW] for i in range(0, len(inner), PIECES_IN_ROW)]
         rows += [[i] for i in sorted(set(range(len(pieces))).difference(inner))]
-        found = tokenizer.encode_batch_fast(["".join([pieces[i] for i in row]) for row in rows], add_special_tokens=False)
+        found = tokenizer.encode_batch_fast([b"".join([pieces[i] for i in row]).decode() for row in rows], add_special_tokens=False)
         for row, encoding in zip(rows, found):
             ids = np.array(encoding.ids, np.int32)
-            ends = np.cumsum([len(pieces[i].encode()) for i in row])
+            ends = np.cumsum([len(pieces[i]) for i in row])
             cuts = [0, *(4 * np.searchsorted(np.cumsum(sizes[ids]), ends, "right")).tolist()]
             data = ids.tobytes()
             for i, a, b in zip(row, cuts, cuts[1:]):
