@@ -1,5 +1,6 @@
 """Jobs without a fixed result, checked against brute-force computations at sf0.01."""
 
+import datetime as dt
 import math
 import re
 import unicodedata
@@ -10,6 +11,7 @@ import pytest
 
 from reelflow.plans import approx, follows, models
 from reelflow.plans.actions import CLEAN_ACTIONS_SQL
+from reelflow.sources.schemas import SCHEMAS
 from tests.compare import duck
 
 
@@ -18,6 +20,16 @@ def con(sf001):
     return duck(sf001)
 
 
+def test_captions_that_differ_at_the_start_are_near_duplicates(spark, tmp_path):
+    text = "made up for this test: a long caption about cooking noodles at home with garlic and oil"
+    at = dt.datetime(2025, 5, 1)
+    rows = [dict.fromkeys(SCHEMAS["video_snapshots"].names) | {"aweme_id": i, "crawled_at": at, "create_time": at, "caption": c}
+            for i, c in enumerate([text, "so " + text, text + "!", "nothing like the others at all"])]
+    spark.createDataFrame(rows, SCHEMAS["video_snapshots"]).write.parquet(str(tmp_path / "video_snapshots.parquet"))
+    found = {r.aweme_id: r.near_dups for r in models.near_duplicate_captions(spark, str(tmp_path)).collect()}
+    assert found == {0: 2, 1: 2, 2: 2, 3: 0}
+
+
 def test_near_duplicate_counts_within_bounds(spark, sf001):
     from reelflow.plans.videos import load_current_videos
 
@@ -110,3 +122,16 @@ def test_graph_jobs_match_brute_force(spark, sf001, con):
     for row in follows.follow_communities(spark, sf001).collect():
         assert row.component_id == min(u for u in root if root[u] == root[row.uid])
         assert row.component_size == size[root[row.uid]]
+
+
+def test_captions_of_one_subject_share_a_topic_also_with_rare_words(spark, tmp_path):
+    """Captions are made up for this test: two subjects, each caption also with a word of its own; few repeat a common word."""
+    draw, at = np.random.default_rng(3), dt.datetime(2025, 5, 1)
+    words = [[chr(0x4E00 + 60 * s + i) + chr(0x5E00 + 60 * s + i) for i in range(12)] for s in range(2)]
+    captions = ["#tag%d " % i + " ".join(draw.choice(words[i % 2], 8)) for i in range(120)] + ["#once", ""]
+    rows = [dict.fromkeys(SCHEMAS["video_snapshots"].names) | {"aweme_id": i, "crawled_at": at, "create_time": at, "caption": c} for i, c in enumerate(captions)]
+    spark.createDataFrame(rows, SCHEMAS["video_snapshots"]).write.parquet(str(tmp_path / "video_snapshots.parquet"))
+    found = {r.aweme_id: r for r in models.caption_topics(spark, str(tmp_path), k=2).collect()}
+    assert set(found) == set(range(121)) and all(len(r.top_terms) == 5 for r in found.values())
+    same = [found[i].topic == found[i % 2].topic for i in range(120)]
+    assert found[0].topic != found[1].topic and np.mean(same) > 0.9
