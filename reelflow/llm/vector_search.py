@@ -21,8 +21,6 @@ from reelflow.session import stored
 
 CANDIDATES, QUERIES = 8192, 2048
 DIMENSIONS = 16
-#: Components are held within this bound, so that products of any two vectors fit 64 bits.
-LARGEST = 1 << 26
 
 
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -70,8 +68,9 @@ def _search(k: int):
 def most_similar(vectors: DataFrame, is_query: Column, k: int, scale: float = 256.0, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Per query the ``k`` other vectors of highest score: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Each component x counts as floor(``scale`` * x), held within ``LARGEST``, and the
-    score is the inner product of these integers; ties go to the smaller id. With
+    Each component x counts as floor(``scale`` * x), and the score is the inner product
+    of these integers; ties go to the smaller id. Components beyond 2^31 / sqrt(length)
+    after scaling are held at that bound, since scores might not fit 64 bits otherwise. With
     fewer than ``k`` others all are returned. ``is_query`` selects the queries by
     the input's columns. Rows without an id, and vectors that are null, empty or
     hold null, NaN or infinite components, take no part. Of several vectors with one
@@ -79,7 +78,8 @@ def most_similar(vectors: DataFrame, is_query: Column, k: int, scale: float = 25
     """
     spark = vectors.sparkSession
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform("vector", lambda x: F.floor(F.greatest(F.lit(-float(LARGEST)), F.least(F.lit(float(LARGEST)), x.cast("double") * scale))).cast("int"))
+    largest = F.least(F.floor(F.sqrt(F.lit(2.0**62) / F.size("vector"))), F.lit(2**31 - 1)).cast("double")  # any two vectors' score fits 64 bits
+    whole = F.transform("vector", lambda x: F.floor(F.greatest(-largest, F.least(largest, x.cast("double") * scale))).cast("int"))
     source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     rows = stored(
         source.filter(F.col("id").isNotNull() & (F.size("vector") > 0) & finite)

@@ -1,5 +1,6 @@
 """Near duplicates, repeated passages and similar vectors against brute force."""
 
+import math
 import re
 from collections import Counter
 from itertools import combinations
@@ -81,6 +82,14 @@ def test_isolated_pairs_are_linked(spark):
     assert linked_vectors(table, 0.98).filter("n_links = 0").count() == 0
 
 
+def test_most_similar_with_large_components(spark):
+    rows = [(i, [1_000_000.5 - i, -700_000.25 * (i % 3), float(i), 0.1]) for i in range(30)]
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows}
+    score = lambda a, b: sum(x * y for x, y in zip(whole[a], whole[b]))
+    want = {(q, n + 1, i, -s) for q in range(0, 30, 10) for n, (s, i) in enumerate(sorted((-score(q, i), i) for i in whole if i != q)[:5])}
+    assert {tuple(r) for r in most_similar(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, 5).collect()} == want
+
+
 def test_most_similar(spark):
     rows, table = vectors(spark)
     whole = {i: np.floor(256 * np.float32(v).astype(float)).astype(int) for i, v, _ in rows if v and None not in v and np.isfinite(v).all()}
