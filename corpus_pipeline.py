@@ -52,14 +52,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, in its order."""
-    plan = mix_plan(docs).filter("copies > 0").select(F.col("id").alias("__id"), F.col("source").alias("__source"), "source_size", "target", "copies", "finish")
-    plan = plan.dropDuplicates(["__id", "__source"])
+    """Documents as often as the mix takes them, in its order.
+
+    Different texts may have the same id, so documents are told apart by id and text;
+    rows that agree in both and in source are taken equally often.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
     round_time = F.coalesce(F.col("source_size") / F.nullif(F.col("target"), F.lit(0.0)), F.lit(0.0))
-    same = docs.doc_id.eqNullSafe(F.col("__id")) & docs.source.eqNullSafe(F.col("__source"))
-    taken = docs.join(plan.select("__id", "__source", "copies", "finish", round_time.alias("round")), same)
-    copies = taken.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    return copies.orderBy(F.col("finish") + F.col("__copy") * F.col("round"), "doc_id").select(*docs.columns)
+    plan = mix_plan(keyed, id_col="__row").filter("copies > 0").groupBy(F.col("id").alias("__id"), F.col("source").alias("__source")).agg(
+        F.max("copies").alias("__copies"), F.min("finish").alias("__finish"), F.max(round_time).alias("__round")
+    )
+    same = (keyed["__row"] == plan["__id"]) & keyed["source"].eqNullSafe(plan["__source"])
+    copies = keyed.join(plan, same).withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
+    return copies.orderBy(F.col("__finish") + F.col("__copy") * F.col("__round"), "__row").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
