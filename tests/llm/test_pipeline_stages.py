@@ -48,3 +48,18 @@ def test_one_of_equal_documents_without_an_id_keeps_its_text(spark):
     text = sentence(random.Random(6), 80)
     docs = spark.createDataFrame([(None, text), (None, text), (5, text)], "doc_id long, text string")
     assert [r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()] == [text]
+
+
+def test_mix_tells_texts_of_one_id_apart(spark):
+    texts = ["one two three", "four", *("word " * n for n in range(2, 30))]
+    rows = [(7 if i < 2 else i, text, None if i % 2 else "a") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    runs = [Counter(map(tuple, corpus_pipeline.mix_sources(spark, docs.repartition(n), "").collect())) for n in (1, 5)]
+    assert runs[0] == runs[1] and set(runs[0]) <= set(rows) and max(runs[0].values()) <= 3
+    assert corpus_pipeline.mix_sources(spark, docs.limit(0), "").count() == 0
+
+
+def test_tokenize(spark, docs, tokenizers):
+    found = corpus_pipeline.tokenize(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter((r.doc_id, r.text or "") for r in docs.collect())
+    assert all(r.n_tokens == len(r.ids) for r in found)
