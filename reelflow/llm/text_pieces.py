@@ -27,9 +27,9 @@ _WIDE_SPACE = re.compile(b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa
 _ASCII_SPACE = np.zeros(256, bool)
 _ASCII_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Bytes of text handled at once; one longer text is handled alone.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 21
 #: Pieces remembered by one Python worker; beyond that the half learned last, which is mostly rare, is forgotten.
-MEMORY = 800_000
+MEMORY = 400_000
 #: Longer pieces are encoded each time, so that the memory stays bounded.
 LONG_PIECE = 64
 
@@ -54,12 +54,12 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class PieceMemory:
     """Encodes texts piece by piece; ``encode`` turns a list of distinct pieces in UTF-8 into their ids, as 32-bit integers in bytes."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
-        self.encode, self.known = encode, {}
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], memory: int = MEMORY, slice_bytes: int = SLICE_BYTES):
+        self.encode, self.memory, self.slice_bytes, self.known = encode, memory, slice_bytes, {}
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Consecutive rows of ``texts`` at a time: the first row, the ids of all these rows and the n + 1 offsets of each row's ids."""
-        for first, data, bounds in slices(texts, SLICE_BYTES):
+        for first, data, bounds in slices(texts, self.slice_bytes):
             starts = piece_starts(data, bounds)
             ends = np.append(starts, len(data)).astype(np.int32)
             pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
@@ -77,7 +77,7 @@ class PieceMemory:
             results[i] = result
             if len(pieces[i]) <= LONG_PIECE:
                 known[pieces[i]] = result
-        if len(known) > MEMORY:
-            for piece in list(islice(reversed(known), MEMORY // 2)):
+        if len(known) > self.memory:
+            for piece in list(islice(reversed(known), self.memory // 2)):
                 del known[piece]
         return results

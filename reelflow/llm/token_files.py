@@ -144,7 +144,7 @@ def _encoder(path: str) -> PieceMemory:
                 results[i] = data[a:b]
         return results
 
-    return PieceMemory(encode)
+    return PieceMemory(encode, memory=800_000, slice_bytes=1 << 23)
 
 
 def _write_shards(path: str, end_id: int):
