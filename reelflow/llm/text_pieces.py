@@ -27,9 +27,9 @@ _WIDE_SPACE = re.compile(b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa
 _ASCII_SPACE = np.zeros(256, bool)
 _ASCII_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Bytes of text handled at once; one longer text is handled alone.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 #: Pieces remembered by one Python worker; beyond that the half learned last, which is mostly rare, is forgotten.
-MEMORY = 400_000
+MEMORY = 200_000
 #: Longer pieces are encoded each time, so that the memory stays bounded.
 LONG_PIECE = 64
 
@@ -68,6 +68,7 @@ class PieceMemory:
             upto = np.frombuffer(upto, np.int64, len(starts) + 1) // 4
             ids = np.frombuffer(ids, np.int32, upto[-1]) if len(starts) else np.zeros(0, np.int32)
             yield first, ids, upto[np.searchsorted(starts, bounds)]
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     def _results(self, pieces: list[bytes]) -> list[bytes]:
         known = self.known
