@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelflow.session import checkpoint_root
+
 
 def top_n(df: DataFrame, group, order, n: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..n within each group under ``order`` (consecutive ranks).
@@ -18,27 +20,26 @@ def top_n(df: DataFrame, group, order, n: int, rank_col: str = "rank") -> DataFr
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
-def rank_all(df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
-    """Rank every row globally (1, 2, ... without gaps) under ``order``.
+def running_total(df: DataFrame, order, value, out: str) -> DataFrame:
+    """``df`` with ``out``: the sum of ``value`` over all rows up to and including the row under ``order``.
 
     A single-partition window would pull all rows into one task. Instead the
     rows are range-partitioned and sorted, the sorted result is checkpointed so
-    that its partitions are fixed, and each row's rank is its partition's offset
-    (a running sum over one count per partition) plus its position inside it.
+    that its partitions are fixed, and each row gets its partition's offset (a running
+    sum over one total per partition) plus the sum inside the partition.
     """
-    from reelflow.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("_p", F.spark_partition_id()).checkpoint()
-    counts = tagged.groupBy("_p").count()
+    tagged = df.orderBy(*order).withColumn("_p", F.spark_partition_id()).withColumn("_v", value).checkpoint()
+    totals = tagged.groupBy("_p").agg(F.sum("_v").alias("_total"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_p", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_p").orderBy(*order)
-    return (
-        tagged.join(F.broadcast(offsets), "_p")
-        .withColumn(rank_col, (F.col("_off") + F.row_number().over(within)).cast("int"))
-        .drop("_p", "_off")
-    )
+    offsets = totals.select("_p", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_p").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return tagged.join(F.broadcast(offsets), "_p").withColumn(out, F.col("_off") + F.sum("_v").over(within)).drop("_p", "_v", "_off")
+
+
+def rank_all(df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
+    """Rank every row globally (1, 2, ... without gaps) under ``order``."""
+    return running_total(df, order, F.lit(1).cast("bigint"), rank_col)
 
 
 def top_global(df: DataFrame, order, n: int, rank_col: str = "rank") -> DataFrame:

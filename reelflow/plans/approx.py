@@ -1,9 +1,9 @@
 """Approximate summaries and a reproducible stratified sample of the clean action log.
 
-The sketches are Spark's built-in aggregates: HyperLogLog++ for distinct
+The sketches are Spark's built-in aggregates: HyperLogLog for distinct
 counts and the Greenwald-Khanna summary behind ``percentile_approx`` for
 quantiles. Both merge partial states across tasks, so memory per group is
-fixed however many rows a hot video has.
+bounded however many rows a hot video has.
 """
 
 from __future__ import annotations
@@ -13,20 +13,23 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.joins import broadcast_if_small
 from reelflow.plans.actions import CLEAN_ACTIONS_SQL, load_clean_actions
+from reelflow.session import stored
 
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Distinct-count sketches have up to 2 to the power of this many registers, for a standard error of 0.8 %.
+DISTINCT_LOG_SIZE = 14
 # Accuracy of percentile_approx: the rank error is at most 1 / ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_viewers(spark: SparkSession, root: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per video and local day with clean actions: estimated distinct signed-in viewers."""
+def approx_distinct_viewers(spark: SparkSession, root: str, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
+    """Per video and local day with clean actions: estimated distinct signed-in viewers.
+
+    Most videos have few viewers a day. The sketch starts as a short list of hashes
+    and grows with them, so such groups stay small in memory and in the shuffle.
+    """
     clean = load_clean_actions(spark, root)
     viewer = F.when(F.col("action") == "play", F.col("uid"))
-    return clean.groupBy("aweme_id", "event_date").agg(
-        F.approx_count_distinct(viewer, rsd).cast("bigint").alias("viewers_est")
-    )
+    return clean.groupBy("aweme_id", "event_date").agg(F.hll_sketch_estimate(F.hll_sketch_agg(viewer, log_size)).alias("viewers_est"))
 
 
 def approx_watch_quantiles(spark: SparkSession, root: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -85,7 +88,7 @@ def stratified_sample(rows: DataFrame, strata: list[str], key: str, fraction: fl
                     + F.lit(5.0) / F.col("_N"))
     sizes = broadcast_if_small(sizes.select(*strata, "_N", k.alias("_k"), F.greatest(bound, F.col("_first")).alias("_c")))
     cand = tagged.join(sizes, strata).filter(F.col("_u") <= F.col("_c"))
-    cand = cand.withColumn("_b", F.least(F.floor(F.col("_u") / F.greatest(F.col("_c"), F.lit(1e-300)) * SAMPLE_BUCKETS), F.lit(SAMPLE_BUCKETS - 1)))
+    cand = stored(cand.withColumn("_b", F.least(F.floor(F.col("_u") / F.greatest(F.col("_c"), F.lit(1e-300)) * SAMPLE_BUCKETS), F.lit(SAMPLE_BUCKETS - 1))), "sample-candidates")
     hist = cand.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_cnt"), F.first("_k").alias("_k"))
     upto = Window.partitionBy(*strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("_cum", F.sum("_cnt").over(upto))

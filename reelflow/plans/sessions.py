@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelflow import LOCAL_TZ
 from reelflow.functions.time import local_date
 from reelflow.operators.sequence import sessionize, with_previous
-from reelflow.operators.topn import rank_all
+from reelflow.operators.topn import running_total
 from reelflow.plans.actions import CLEAN_ACTIONS_SQL as _CLEAN, load_clean_actions
 
 SESSION_GAP_S = 30 * 60
@@ -39,9 +39,9 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
 def session_daily_stats(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> DataFrame:
     """Per local day of session start: sessions, users, mean events, mean and median duration.
 
-    The median is exact without gathering a day's sessions in one task: all
-    sessions are ranked globally by (day, duration), and the median of a day is
-    the row at rank ``first rank of the day + ceil(n / 2) - 1``.
+    The median is exact without gathering a day's sessions in one task: sessions are
+    first counted per day and duration, so that equal durations are one row, and a
+    running total over these counts tells where half of a day's sessions are reached.
     """
     s = sessions_of(load_clean_actions(spark, root)).select(
         "uid", "events",
@@ -54,10 +54,10 @@ def session_daily_stats(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> D
         F.avg("events").alias("avg_events"),
         F.avg("duration_s").alias("avg_duration_s"),
     )
-    ranked = rank_all(s.select("session_date", "duration_s"), [F.col("session_date").asc(), F.col("duration_s").asc()])
-    first = ranked.groupBy("session_date").agg(F.min("rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    target = first.select("session_date", (F.col("_first") + F.ceil(F.col("_n") / 2) - 1).alias("rank"))
-    medians = ranked.join(target, ["session_date", "rank"]).select("session_date", F.col("duration_s").alias("median_duration_s"))
+    counts = s.groupBy("session_date", "duration_s").agg(F.count(F.lit(1)).alias("_n"))
+    counted = running_total(counts, [F.col("session_date").asc(), F.col("duration_s").asc()], F.col("_n"), "_upto")
+    half = counted.groupBy("session_date").agg((F.min(F.col("_upto") - F.col("_n")) + F.sum("_n") / 2).alias("_half"))
+    medians = counted.join(half, "session_date").filter(F.col("_upto") >= F.col("_half")).groupBy("session_date").agg(F.min("duration_s").alias("median_duration_s"))
     return stats.join(medians, "session_date").select(
         "session_date", "sessions", "users", "avg_events", "avg_duration_s", "median_duration_s"
     )

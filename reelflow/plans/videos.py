@@ -125,6 +125,11 @@ def video_tags(videos: DataFrame) -> DataFrame:
     )
 
 
+def joinable_tags(spark: SparkSession, root: str) -> DataFrame:
+    """(aweme_id, tag) of all current videos, stored first for the same reason as :func:`joinable_videos`."""
+    return stored(video_tags(load_current_videos(spark, root)).select("aweme_id", "tag"), "video-tags")
+
+
 def hashtag_extract(spark: SparkSession, root: str) -> DataFrame:
     """Normalised hashtags of each video's current caption, with their order of first use."""
     return video_tags(load_current_videos(spark, root))
@@ -142,7 +147,7 @@ def tag_daily_plays(spark: SparkSession, root: str) -> DataFrame:
     events, and a viral video's plays do not multiply by its tag count.
     """
     plays = _play_rows(spark, root).groupBy("aweme_id", "event_date", "uid").agg(F.count(F.lit(1)).alias("n"))
-    tags = video_tags(load_current_videos(spark, root)).select("aweme_id", "tag")
+    tags = joinable_tags(spark, root)
     return (
         plays.join(tags, "aweme_id")
         .groupBy("tag", "event_date")
@@ -162,7 +167,7 @@ def hashtag_daily_trends(spark: SparkSession, root: str) -> DataFrame:
 def top_hashtags_weekly(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The n most played hashtags of each week (weeks start on Monday)."""
     plays = _play_rows(spark, root).groupBy("aweme_id", "event_date").agg(F.count(F.lit(1)).alias("n"))
-    tags = video_tags(load_current_videos(spark, root)).select("aweme_id", "tag")
+    tags = joinable_tags(spark, root)
     weekly = (
         plays.join(tags, "aweme_id")
         .groupBy(week_start("event_date").alias("week_start"), "tag")
@@ -179,7 +184,7 @@ def hashtag_cooccurrence(spark: SparkSession, root: str, min_videos: int = 5) ->
     bar are dropped before pairs are formed; pairs are then formed only among
     a video's frequent tags.
     """
-    tags = video_tags(load_current_videos(spark, root)).select("aweme_id", "tag")
+    tags = joinable_tags(spark, root)
     per_tag = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     frequent = tags.join(per_tag.filter(F.col("n") >= min_videos), "tag")
     a = frequent.select("aweme_id", F.col("tag").alias("tag_a"), F.col("n").alias("n_a"))
@@ -412,7 +417,7 @@ def user_interest_tags(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
         _play_rows(spark, root).filter(F.col("uid").isNotNull())
         .groupBy("uid", "aweme_id").agg(F.count(F.lit(1)).alias("n"))
     )
-    tags = video_tags(load_current_videos(spark, root)).select("aweme_id", "tag")
+    tags = joinable_tags(spark, root)
     per_tag = plays.join(tags, "aweme_id").groupBy("uid", "tag").agg(F.sum("n").cast("bigint").alias("plays"))
     tagged_videos = tags.select("aweme_id").distinct()
     totals = plays.join(tagged_videos, "aweme_id").groupBy("uid").agg(F.sum("n").alias("_total"))
