@@ -8,9 +8,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelflow.plans import approx, follows, models
 from reelflow.plans.actions import CLEAN_ACTIONS_SQL
+from reelflow.session import stored
 from reelflow.sources.schemas import SCHEMAS
 from tests.compare import duck
 
@@ -30,6 +32,21 @@ def test_captions_that_differ_at_the_start_are_near_duplicates(spark, tmp_path):
     assert found == {0: 2, 1: 2, 2: 2, 3: 0}
 
 
+def test_similar_captions_are_not_broadcast(spark, tmp_path, monkeypatch):
+    """Files of repeated shingles are small, the shingles in memory are not."""
+    plans = []
+
+    def keep_plan(df, name):
+        plans.append(df._jdf.queryExecution().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(models, "stored", keep_plan)
+    texts = spark.range(50).select(F.col("id").alias("tid"), F.array(F.lit("abc"), F.lit("bcd")).alias("shingles"), F.lit(2).cast("long").alias("copies"))
+    texts.write.parquet(str(tmp_path / "texts"))
+    assert models.similar_texts(spark.read.parquet(str(tmp_path / "texts")), 0.8).count() == 50 * 49 / 2
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_near_duplicate_counts_within_bounds(spark, sf001):
     from reelflow.plans.videos import load_current_videos
 
