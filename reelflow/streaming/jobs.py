@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelflow.functions.time import seconds_between
+from reelflow.operators.topn import top_n
 from reelflow.plans.actions import ACTION_TYPES, CLEAN_COLUMNS, first_copies, normalize
 from reelflow.plans.gifts import ORDER_FIELDS, _checked
 from reelflow.session import path_exists
@@ -100,19 +101,18 @@ def first_copies_stream(spark: SparkSession, landing: str, checkpoint: str, file
     return read_stream(spark, table, "actions")
 
 
+def _on_time(first: DataFrame, max_delay_s: int) -> DataFrame:
+    rows = first.withColumn("action", F.lower(F.trim("action"))).filter(F.col("action").isin(*ACTION_TYPES))
+    return rows.filter(seconds_between("received_at", "ts") <= max_delay_s)
+
+
 def on_time_actions(first: DataFrame, max_delay_s: int, watermark: str) -> DataFrame:
     """Known actions among ``first`` copies that arrived at most ``max_delay_s`` after their event time.
 
     The watermark is measured on ``received_at`` and then applied to ``ts``: Spark
     takes the column that carries the delay in its metadata as the event time.
     """
-    act = F.lower(F.trim(F.col("action")))
-    rows = (
-        first.withColumn("action", act)
-        .filter(F.col("action").isin(*ACTION_TYPES))
-        .filter(seconds_between("received_at", "ts") <= max_delay_s)
-    )
-    rows = rows.withWatermark("received_at", watermark)
+    rows = _on_time(first, max_delay_s).withWatermark("received_at", watermark)
     delay = {_DELAY: rows.schema["received_at"].metadata[_DELAY]}
     return rows.select("action_id", "uid", "aweme_id", "action", F.col("ts").alias("ts", metadata=delay))
 
@@ -162,20 +162,29 @@ def stream_trending_videos(spark: SparkSession, landing: str, sink: str, checkpo
                            max_delay_s: int = 600, watermark: str = "20 minutes", files_per_trigger: int = 1) -> DataFrame:
     """Top n videos by plays per one-hour window sliding every ten minutes.
 
-    Windows are closed by the watermark; each micro-batch holds complete
-    windows only, which are ranked there and written to the batch's folder.
+    A play lies in six such windows, so the stream keeps state only for plays per
+    ten minutes and stores these counts once the watermark has closed them. The
+    hours closed since the run before are then added up from the stored counts,
+    ranked, and written to a folder named by the time up to which hours were ranked
+    before; a run repeated after a failure replaces its own folder.
     """
     first = first_copies_stream(spark, landing, checkpoint, files_per_trigger)
-    counts = _play_counts(first, F.window("ts", "1 hour", "10 minutes"), max_delay_s, watermark)
-
-    def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("window_start").orderBy(F.col("plays").desc(), F.col("aweme_id").asc())
-        top = batch.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
-        top.select("window_start", "window_end", "rank", "aweme_id", "plays").write.mode("overwrite").parquet(
-            _batch_folder(sink, batch_id)
-        )
-
-    run_batches_until_caught_up(counts, rank_batch, os.path.join(checkpoint, "progress"))
+    counts = _play_counts(first, F.window("ts", "10 minutes"), max_delay_s, watermark)
+    first_copies_table, slots, ranked = (os.path.join(checkpoint, name) for name in ("first-copies", "ten-minute-plays", "ranked-until"))
+    run_until_caught_up(counts, slots, os.path.join(checkpoint, "progress"))
+
+    arrived = _on_time(spark.read.schema(first.schema).parquet(first_copies_table), max_delay_s)
+    closed = arrived.agg(F.unix_millis(F.max("received_at") - F.expr(f"INTERVAL {watermark}"))).first()[0]
+    before = spark.read.schema("until bigint").parquet(ranked).agg(F.max("until")).first()[0] if path_exists(spark, ranked) else 0
+    if closed is not None and closed > before:
+        since, until = (F.timestamp_millis(F.lit(ms)) for ms in (before, closed))
+        recent = _read_sink(spark, slots, counts.schema).filter(F.col("window_end") > since - F.expr("INTERVAL 1 hour"))
+        hours = recent.groupBy(F.window("window_start", "1 hour", "10 minutes").alias("w"), "aweme_id").agg(F.sum("plays").alias("plays"))
+        hours = hours.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "aweme_id", "plays")
+        done = hours.filter((F.col("window_end") > since) & (F.col("window_end") <= until))
+        top = top_n(done, "window_start", [F.col("plays").desc(), F.col("aweme_id").asc()], n)
+        top.select("window_start", "window_end", F.col("rank").cast("int"), "aweme_id", "plays").write.mode("overwrite").parquet(_batch_folder(sink, before))
+        spark.range(1).select(F.lit(closed).cast("bigint").alias("until")).write.mode("append").parquet(ranked)
     schema = "window_start timestamp, window_end timestamp, rank int, aweme_id bigint, plays bigint"
     return spark.read.schema(schema).parquet(sink).select("window_start", "window_end", "rank", "aweme_id", "plays")
 

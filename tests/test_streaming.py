@@ -112,3 +112,17 @@ def test_the_first_copy_decides(spark, tmp_path):
         counts, stored = run()
         assert counts == {(minutes(70), "play"): 2}
         assert stored == [(1, "play"), (3, "play"), (4, "play"), (5, "play")]
+
+
+def test_trending_hours_continue_after_a_restart_with_one_state_row_per_play_count(spark, tmp_path):
+    landing, sink, ckpt = (os.path.join(str(tmp_path), p) for p in ("landing", "sink", "ckpt"))
+    run = lambda: sorted((r.window_start, r.rank, r.aweme_id, r.plays) for r in jobs.stream_trending_videos(spark, landing, sink, ckpt).collect())
+    add_file(spark, landing, [action(1, minutes(5), minutes(5)), action(2, minutes(25), minutes(25), video=8), action(3, minutes(62), minutes(62))])
+    early = [(minutes(10 * k), 1, 7, 1) for k in range(-5, -1)] + [(minutes(10 * k), 2, 8, 1) for k in range(-3, -1)]
+    assert run() == sorted(early)  # closed until minute 42
+    add_file(spark, landing, [action(4, minutes(66), minutes(66), video=8), action(5, minutes(400), minutes(400))])
+    want = [(minutes(10 * k), 1, 7, 1) for k in range(-5, 1)] + [(minutes(10 * k), 2, 8, 1) for k in range(-3, 1)]
+    want += [(minutes(10), 1, 8, 2), (minutes(10), 2, 7, 1), (minutes(20), 1, 8, 2), (minutes(20), 2, 7, 1)]
+    want += [(minutes(10 * k), rank, video, 1) for k in range(3, 7) for rank, video in ((1, 7), (2, 8))]
+    assert run() == run() == sorted(want)
+    assert spark.read.format("statestore").load(os.path.join(ckpt, "progress")).count() == 1  # the play at minute 400
