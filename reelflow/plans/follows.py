@@ -22,7 +22,7 @@ from reelflow import LOCAL_TZ
 from reelflow.functions.time import local_date
 from reelflow.operators.components import connected_components
 from reelflow.operators.topn import top_n
-from reelflow.session import checkpoint_root, fixed_plans
+from reelflow.session import checkpoint_root, fixed_plans, stored
 from reelflow.sources.tables import read_table
 
 PAIR = ["follower_uid", "followee_uid"]
@@ -120,18 +120,34 @@ def creator_follower_growth(spark: SparkSession, root: str, tz: str = LOCAL_TZ)
     )
 
 
-def follow_recommendations(spark: SparkSession, root: str, n: int = 10, min_via: int = 2) -> DataFrame:
-    """Up to n accounts per user, ranked by how many accounts the user follows already follow them.
+def two_hop_counts(edges: DataFrame, least: int) -> DataFrame:
+    """Per ``uid`` and ``candidate_uid``: ``via``, how many accounts that ``uid`` follows follow the candidate, where at least ``least``.
 
-    Two-hop paths u -> f -> c are joined on f and counted per (u, c) with a
-    map-side partial count. The join on a much-followed f is split by adaptive
-    skew-join handling; the counting is the friends-of-friends definition itself.
+    An account that very many follow and that follows many itself would give a path
+    for each pair of these. A pair with two accounts between has one besides the
+    account that follows most among those ``uid`` follows. So that one is left out of
+    the paths, and counted afterwards for the pairs that others found.
     """
-    edges = load_current_edges(spark, root).select(*PAIR)
-    first = edges.select(F.col("follower_uid").alias("uid"), F.col("followee_uid").alias("_via"))
+    follows = edges.groupBy(F.col("follower_uid").alias("_via")).agg(F.count(F.lit(1)).alias("_n"))
+    first = edges.select(F.col("follower_uid").alias("uid"), F.col("followee_uid").alias("_via")).join(follows, "_via")
+    most = F.max(F.struct("_n", "_via")).over(Window.partitionBy("uid")).getField("_via")
+    apart = most if least > 1 else F.lit(None).cast("long")
+    first = first.select("uid", "_via", apart.alias("_apart")).filter(~F.col("_via").eqNullSafe(F.col("_apart")))
     second = edges.select(F.col("follower_uid").alias("_via"), F.col("followee_uid").alias("candidate_uid"))
     paths = first.join(second, "_via").filter(F.col("uid") != F.col("candidate_uid"))
-    counted = paths.groupBy("uid", "candidate_uid").agg(F.count(F.lit(1)).alias("via")).filter(F.col("via") >= min_via)
+    found = paths.groupBy("uid", "candidate_uid", "_apart").agg(F.count(F.lit(1)).alias("_found"))
+    also = second.select(F.col("_via").alias("_apart"), "candidate_uid", F.lit(1).alias("_also"))
+    via = F.col("_found") + F.coalesce("_also", F.lit(0))
+    return found.join(also, ["_apart", "candidate_uid"], "left").select("uid", "candidate_uid", via.alias("via")).filter(F.col("via") >= least)
+
+
+def follow_recommendations(spark: SparkSession, root: str, n: int = 10, min_via: int = 2) -> DataFrame:
+    """Up to n accounts per user, ranked by how many accounts the user follows already follow them.
+
+    :func:`two_hop_counts` counts the accounts between.
+    """
+    edges = stored(load_current_edges(spark, root).select(*PAIR), "follow-edges")
+    counted = two_hop_counts(edges, min_via)
     followed = edges.select(F.col("follower_uid").alias("uid"), F.col("followee_uid").alias("candidate_uid"))
     fresh = counted.join(followed, ["uid", "candidate_uid"], "left_anti")
     ranked = top_n(fresh, "uid", [F.col("via").desc(), F.col("candidate_uid").asc()], n)
