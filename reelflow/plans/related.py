@@ -26,14 +26,15 @@ def _pairs(views: DataFrame, block: int) -> DataFrame:
     """Every two videos ``a`` < ``b`` of one viewer, once per viewer.
 
     A viewer's videos are dealt into blocks, and each two blocks are joined apart.
+    The column ``apart`` of ``views`` is added up over both videos.
     """
     blocks = views.groupBy("uid").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     rows = views.join(blocks, "uid").withColumn("own", F.pmod(F.xxhash64("aweme_id"), F.col("blocks")).cast("int"))
     other = lambda first, last: F.explode(F.sequence(first, last))
-    left = rows.select("uid", F.col("own").alias("i"), other(F.col("own"), F.col("blocks") - 1).alias("j"), F.col("aweme_id").alias("x"))
-    right = rows.select("uid", other(F.lit(0), F.col("own")).alias("i"), F.col("own").alias("j"), F.col("aweme_id").alias("y"))
+    left = rows.select("uid", F.col("own").alias("i"), other(F.col("own"), F.col("blocks") - 1).alias("j"), F.col("aweme_id").alias("x"), F.col("apart").alias("apart_x"))
+    right = rows.select("uid", other(F.lit(0), F.col("own")).alias("i"), F.col("own").alias("j"), F.col("aweme_id").alias("y"), F.col("apart").alias("apart_y"))
     both = left.join(right, ["uid", "i", "j"]).filter((F.col("i") < F.col("j")) | (F.col("x") < F.col("y")))
-    return both.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    return both.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), (F.col("apart_x") + F.col("apart_y")).alias("apart"))
 
 
 def shared_viewers(views: DataFrame, least: int = LEAST_SHARED, active: int = ACTIVE) -> DataFrame:
@@ -47,7 +48,11 @@ def shared_viewers(views: DataFrame, least: int = LEAST_SHARED, active: int = AC
     most_active = top_n(views.join(busy, "uid"), "aweme_id", [F.desc("videos"), F.desc("uid")], least - 1)
     apart = stored(most_active.select("uid", "aweme_id"), "views-apart")
 
-    found = _pairs(views.join(apart, ["uid", "aweme_id"], "left_anti"), active).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    n_apart = apart.groupBy("aweme_id").agg(F.count(F.lit(1)).cast("byte").alias("apart"))
+    paired = views.join(apart, ["uid", "aweme_id"], "left_anti").join(n_apart, "aweme_id", "left").fillna(0, ["apart"])
+    found = _pairs(paired, active).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("apart"))
+    # Most pairs have one common viewer by chance and stay below ``least`` even with all views set apart.
+    found = found.filter(F.col("n") + F.col("apart") >= least).drop("apart")
     if apart.limit(1).count():
         found = stored(found, "video-pairs")
         # Views set apart count where the viewer also watched the pair's other video; those of both videos count once.
