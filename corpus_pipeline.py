@@ -17,6 +17,7 @@ from reelflow.llm.mixing import mix_plan
 from reelflow.llm.repeated_passages import remove_repeats
 from reelflow.llm.shingle_join import near_duplicate_components
 from reelflow.llm.toxicity import LEAST_TOXIC, chain_labels, score_toxicity
+from reelflow.operators.joins import rows_among
 from reelflow.session import stored
 
 
@@ -33,11 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Different texts may have the same id, so documents are told apart by id and text.
     """
     keyed = docs.withColumn("__row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
-    found = near_duplicate_components(keyed, id_col="__row").filter("id is not null").select(F.col("id").alias("__row"), "component").distinct()
+    found = near_duplicate_components(keyed, id_col="__row").filter("id is not null").withColumnRenamed("id", "__row")
+    found = stored(found.groupBy("__row").agg(F.first("component").alias("component"), F.count(F.lit(1)).alias("copies")), "document-components")
     ids = keyed.filter("doc_id is not null").select("__row", "doc_id").distinct()
     first = found.join(ids, "__row").groupBy("component").agg(F.min(F.struct("doc_id", "__row")).alias("first")).select("first.__row")
-    kept = keyed.join(first, "__row", "left_semi").dropDuplicates(["__row"])
-    return kept.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
+    first = stored(first, "first-documents")
+    others, repeated = found.join(first, "__row", "left_anti"), found.filter("copies > 1").join(first, "__row", "left_semi")
+    once = rows_among(keyed, others.unionByName(repeated), "__row", found=False)
+    return once.unionByName(rows_among(keyed, repeated, "__row").dropDuplicates(["__row"])).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

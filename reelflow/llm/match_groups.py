@@ -41,22 +41,51 @@ def _link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch([pa.array([last[1]]), pa.array([None], pa.int64()), pa.array([last[0]])], ["a", "b", "edge_key"])
 
 
-def groups_by_shared_key(keys: DataFrame) -> DataFrame:
-    """Rows of ``keys`` (key, id) joined by shared keys: ``id`` and its ``group``.
+def _by_key(keys: DataFrame) -> DataFrame:
+    return keys.select("key", "id").repartitionByRange(_partitions(keys), "key", "id").sortWithinPartitions("key", "id")
+
+
+def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose key another id has too, and the partition's first and last row, whose key may go on elsewhere."""
+    row = lambda key, own: pa.record_batch([pa.array(key), pa.array(own)], ["key", "id"])
+    key, own, linked = np.zeros(0, np.int64), np.zeros(0, np.int64), True
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        key, own = (np.append(held, batch.column(i).to_numpy()) for i, held in enumerate((key, own)))
+        new = np.append(True, (key[1:] != key[:-1]) | (own[1:] != own[:-1]))
+        key, own = key[new], own[new]
+        same = key[1:] == key[:-1]
+        shared = np.append(linked, same) | np.append(same, False)
+        yield row(key[:-1][shared[:-1]], own[:-1][shared[:-1]])
+        key, own, linked = key[-1:], own[-1:], shared[-1]
+    yield row(key, own)
+
 
-    Ids that share no key with another are left out. The rows are range-sorted
-    by key and id and each is linked with the next of its key. A key with very
-    many ids thus spreads over tasks like any other rows; the few links that
-    cross from one partition to the next are added from the partitions' ends.
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """Rows of ``keys`` (key, id) without those, but for a few, whose key no other id has."""
+    return stored(_by_key(keys).mapInArrow(_keep_shared, "key long, id long"), "shared-keys")
+
+
+def links_by_shared_key(keys: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join all ids of each key of ``keys`` (key, id).
+
+    The rows are range-sorted by key and id and each is linked with the next of
+    its key. A key with very many ids thus spreads over tasks like any other
+    rows; the few links that cross from one partition to the next are added from
+    the partitions' ends.
     """
-    ordered = keys.select("key", "id").repartitionByRange(_partitions(keys), "key", "id").sortWithinPartitions("key", "id")
-    links = stored(ordered.mapInArrow(_link_neighbours, "a long, b long, edge_key long"), "shared-key-links")
+    links = stored(_by_key(keys).mapInArrow(_link_neighbours, "a long, b long, edge_key long"), "shared-key-links")
     in_order = Window.orderBy("edge_key", "a")
     across = links.filter("edge_key is not null").select(
         F.when(F.lag("edge_key").over(in_order) == F.col("edge_key"), F.lag("a").over(in_order)).alias("b"), "a"
     )
-    found = links.filter("edge_key is null").select("a", "b").unionByName(across)
-    return connected_components(found).withColumnRenamed("component", "group")
+    return links.filter("edge_key is null").select("a", "b").unionByName(across)
+
+
+def groups_by_shared_key(keys: DataFrame) -> DataFrame:
+    """Rows of ``keys`` (key, id) joined by shared keys: ``id`` and its ``group``; ids that share no key with another are left out."""
+    return connected_components(links_by_shared_key(keys)).withColumnRenamed("component", "group")
 
 
 def tile_pairs(members: DataFrame, capacity: int) -> DataFrame:

@@ -11,24 +11,29 @@ candidates is cut short.
    average over a third of them: the parts' sums are the keys by which
    candidates meet. Large sets need only ``PARTS`` of their parts for that; a
    pair at the threshold then misses all of them once in 10^9.
-3. Candidates are compared in size-banded tiles. Hashed bitmaps bound the overlap
-   of two sets from above by counting bits, and only pairs that may still reach
-   the threshold get an exact intersection of their sorted arrays.
+3. Hashed bitmaps bound the overlap of two sets from above by counting bits. Sets
+   that share a key are linked where the bound reaches the threshold, and linked
+   sets form a group. Without this, passages that many documents quote would
+   chain most of a large corpus into one group.
+4. The texts of each group are compared in size-banded tiles, by bitmaps again and
+   then by an exact intersection of their sorted arrays. Only these texts are moved.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm.match_groups import Clusters, by_unit, groups_by_shared_key, tile_pairs, whole_units
+from reelflow.llm.match_groups import Clusters, by_unit, links_by_shared_key, shared_keys, tile_pairs, whole_units
 from reelflow.llm.text_arrays import mix, slices, words
 from reelflow.operators.components import connected_components
+from reelflow.operators.joins import rows_among
 from reelflow.session import stored
 
 #: Shingles compared in one task at a time, in each of two tiles.
@@ -38,6 +43,8 @@ SPARE_PARTS = 2
 #: Parts that give keys, at most.
 PARTS = 48
 BITMAP_BITS = 1024
+#: Sets of one key that are compared by their bitmaps; where a key has more, all of them form one group.
+COMPARED = 1 << 14
 
 
 def shingle_sets(column: pa.Array, n_words: int) -> Iterator[np.ndarray]:
@@ -83,8 +90,9 @@ class SizeBands:
         """Keys by which two different sets at the threshold meet.
 
         At least ``SPARE_PARTS`` + 1 of all parts of such sets are equal. Parts without
-        a shingle are equal in unrelated sets too, so they give a key only where
-        there are more of them than spare parts.
+        a shingle are equal in many unrelated sets too. Two sets that agree in no
+        other part agree in more of them than there are spare parts, so these give
+        keys only together, for each choice of that many.
         """
         own = self.band(len(shingles))
         sums = np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(1))))
@@ -96,7 +104,10 @@ class SizeBands:
                 part = np.arange(len(ends) - 1, dtype=np.uint64) + np.uint64(band << 32)
                 keys = mix(np.diff(sums[ends]) + mix(part))
                 filled = np.diff(ends) > 0
-                found.append(keys[filled] if len(keys) - filled.sum() <= SPARE_PARTS else keys)
+                found.append(keys[filled])
+                if last:
+                    together = np.array(list(combinations(keys[~filled], SPARE_PARTS + 1)), np.uint64).reshape(-1, SPARE_PARTS + 1)
+                    found.append(mix(together.sum(axis=1, dtype=np.uint64)))
         return np.concatenate(found) if found else sums[:0]
 
 
@@ -105,18 +116,19 @@ def _describe(n_words: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, keys = [], [], []
+            sizes, prints, keys, maps = [], [], [], []
             for shingles in shingle_sets(batch.column(1), n_words):
                 sizes.append(len(shingles))
                 prints.append((mix(shingles).sum(), mix(~shingles).sum()))
                 keys.append(bands.keys(shingles) if len(shingles) else shingles)
+                maps.append(_bitmaps([shingles]).tobytes())
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate([*keys, np.zeros(0, np.uint64)]).astype(np.uint64)
             first, second = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64).T
             yield pa.record_batch(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first), pa.array(second),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))],
-                ["id", "n", "print_a", "print_b", "keys"],
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64))), pa.array(maps, pa.binary())],
+                ["id", "n", "print_a", "print_b", "keys", "bitmap"],
             )
 
     return run
@@ -129,6 +141,48 @@ def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
+def _may_match(size: np.ndarray, bitmap: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets may reach the threshold with others, by the most shingles that their bitmaps let them share."""
+    lost = np.bitwise_count(bitmap & ~bitmaps).sum(axis=1, dtype=np.int64)
+    gained = np.bitwise_count(bitmaps & ~bitmap).sum(axis=1, dtype=np.int64)
+    most = np.minimum(size - lost, sizes - gained)
+    return 100 * most >= percent * (size + sizes - most)
+
+
+def _link_alike(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links that connect all sets of a key which may match, directly or through others; rows come in order of size."""
+        for table, offsets in whole_units(batches):
+            ids, sizes = (table.column(c).to_numpy() for c in ("id", "tile"))
+            maps = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(ids), -1)
+            next_too = _may_match(sizes[:-1], maps[:-1], sizes[1:], maps[1:], percent)
+            next_too[offsets[1:-1] - 1] = False
+            links = [(i, i + 1) for i in np.flatnonzero(next_too)]
+            for start, end in zip(offsets[:-1], offsets[1:]):
+                if end - start > 2 and not next_too[start : end - 1].all():
+                    clusters, own, bits = Clusters(end - start), sizes[start:end], maps[start:end]
+                    clusters.root[1:][next_too[start : end - 1]] = 0
+                    clusters.root = np.maximum.accumulate(clusters.root)
+                    for i, last in enumerate(np.searchsorted(own, own * 100 // percent, "right")):
+                        rest = np.flatnonzero(clusters.root[i + 1 : last] != clusters.root[i]) + i + 1
+                        clusters.join_all(i, rest[_may_match(own[i], bits[i], own[rest], bits[rest], percent)])
+                    links += [(start + i, start + j) for i, j in clusters.links]
+            a, b = ids[np.array(links, np.int64).reshape(-1, 2).T]
+            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return run
+
+
+def _groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Sets that share keys and may match, directly or through others: ``id`` and ``group``."""
+    shared = shared_keys(keys)
+    frequent = shared.groupBy("key").count().filter(F.col("count") > COMPARED)
+    rows = shared.join(frequent, "key", "left_anti").join(sets.select(F.col("print_a").alias("id"), F.col("n").alias("tile"), "bitmap"), "id")
+    alike = by_unit(rows.withColumnRenamed("key", "group").withColumn("unit", F.lit(0))).mapInArrow(_link_alike(percent), "a long, b long")
+    links = alike.unionByName(links_by_shared_key(shared.join(frequent, "key", "left_semi")))
+    return connected_components(links).withColumnRenamed("component", "group")
+
+
 def _compare(sets: list[np.ndarray], tiles: np.ndarray, across: bool, percent: int) -> list[tuple[int, int]]:
     """Pairs of positions at the threshold, enough of them to connect all that any such pair connects."""
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -137,11 +191,7 @@ def _compare(sets: list[np.ndarray], tiles: np.ndarray, across: bool, percent: i
     ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
     for i, end in enumerate(ends):
         rest = slice(i + 1, end)
-        lost = np.bitwise_count(maps[i] & ~maps[rest]).sum(axis=1, dtype=np.int64)
-        gained = np.bitwise_count(maps[rest] & ~maps[i]).sum(axis=1, dtype=np.int64)
-        most = np.minimum(sizes[i] - lost, sizes[rest] - gained)
-        both = sizes[i] + sizes[rest]
-        may = (100 * most >= percent * (both - most)) & (clusters.root[rest] != clusters.root[i])
+        may = _may_match(sizes[i], maps[i], sizes[rest], maps[rest], percent) & (clusters.root[rest] != clusters.root[i])
         if across:
             may &= tiles[rest] != tiles[i]
         for j in np.flatnonzero(may) + i + 1:
@@ -176,19 +226,19 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = stored(
-        source.mapInArrow(_describe(n_words, percent), "id long, n long, print_a long, print_b long, keys array<long>"), "shingle-keys"
+        source.mapInArrow(_describe(n_words, percent), "id long, n long, print_a long, print_b long, keys array<long>, bitmap binary"), "shingle-keys"
     )
     same = ["n", "print_a", "print_b"]
     filled = described.filter("n > 0 and id is not null")
     keys = filled.select(F.col("print_a").alias("id"), F.explode("keys").alias("key"))  # equal sets are one here
-    sets = stored(filled.groupBy(*same).agg(F.min("id").alias("first_id")), "distinct-sets")
+    sets = stored(filled.groupBy(*same).agg(F.min("id").alias("first_id"), F.first("bitmap").alias("bitmap")), "distinct-sets")
 
-    groups = groups_by_shared_key(keys)
+    groups = _groups(keys, sets, percent)
     bands = SizeBands(percent).starts[1:]
     band = F.size(F.filter(F.array(*[F.lit(x).cast("long") for x in bands if x < 1 << 31]), lambda x: x <= F.col("n")))
     members = groups.join(sets, groups.id == sets.print_a).select(F.col("first_id").alias("id"), "group", band.alias("band"), F.col("n").alias("weight"))
-    units = tile_pairs(members, TILE_SHINGLES)
-    links = by_unit(units.join(source, "id")).mapInArrow(_verify(n_words, percent), "a long, b long")
+    units = stored(tile_pairs(members, TILE_SHINGLES), "group-units")
+    links = by_unit(units.join(rows_among(source, units, "id"), "id")).mapInArrow(_verify(n_words, percent), "a long, b long")
     found = connected_components(links).withColumnRenamed("id", "first_id")
     labels = stored(sets.join(found, "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component")), "set-components")
     on = [described[c] == labels[c] for c in same]

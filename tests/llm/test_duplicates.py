@@ -1,6 +1,7 @@
 """Near duplicates, repeated passages and similar vectors against brute force."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -9,10 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelflow.llm import shingle_join
 from reelflow.llm.repeated_passages import LEAST, remove_repeats
 from reelflow.llm.shingle_join import near_duplicate_components
 from reelflow.llm.vector_links import linked_vectors
 from reelflow.llm.vector_search import most_similar
+from tests.llm.conftest import sentence
 
 
 def components(ids, links):
@@ -35,6 +38,21 @@ def test_near_duplicates(docs, texts, n_words, percent):
     assert Counter((r.id, r.n, r.component) for r in found) == Counter((i, len(s), label.get(i)) for i, s in sets)
 
 
+@pytest.mark.parametrize("compared", [shingle_join.COMPARED, 3])
+def test_only_near_copies_are_compared_by_text(spark, monkeypatch, compared):
+    """Made-up documents that quote the same passages, and two copies with a word more."""
+    draw = random.Random(9)
+    passages = [sentence(draw, 60) for _ in range(3)]
+    rows = [(i, f"{passages[i % 3]} {sentence(draw, 60)}") for i in range(120)]
+    rows += [(200, rows[7][1] + " more"), (201, "less " + rows[8][1])]
+    seen, tile_pairs = [], shingle_join.tile_pairs
+    monkeypatch.setattr(shingle_join, "COMPARED", compared)
+    monkeypatch.setattr(shingle_join, "tile_pairs", lambda members, capacity: seen.extend(r.id for r in members.collect()) or tile_pairs(members, capacity))
+    found = {r.id: r.component for r in near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i for i, _ in rows} | {200: 7, 201: 8}
+    assert {7, 8, 200, 201} <= set(seen) and (compared == 3 or len(seen) == 4)
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_passages(docs, texts, keep_first):
     rows = sorted(((i if i is not None else -1, text or "") for i, text in texts))
