incremental_video_metrics: keep only what the metrics need of each batch

Symptom: Each run of incremental_video_metrics spent half its CPU time on work that the metrics do not use.
Evidence: Every batch was cached three times with all columns, and filling the last cache parsed the JSON in ext of every row, which no metric reads.
Fix: The cleaned rows are cached with the five columns that the metrics use, so ext is not parsed; the copy of the batch without known ids is no longer cached. The stored ids of a batch now include those sent again, which changes no result.
Effect: at 1 GB of input CPU 1739 -> 1187 s, shuffle 2.74 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 6.29 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6766 -> 3465 s, shuffle 16.23 -> 16.23 GB, spill 0.01 -> 0.00 GB, read 55.93 -> 37.11 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1844 -> 1217 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 6.22 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -7,7 +7,7 @@ the table equals the whole-input daily video metrics, whatever the cuts.
 
 State, all under one folder:
 
-* ``seen/batch=<id>``: the action ids that first arrived in a batch, also those of
+* ``seen/batch=<id>``: the action ids that arrived in a batch, also those of
   rows that count nowhere. A later copy of an id is left out by an anti-join over
   the id range of the new batch, whatever the copy says. Ids grow with arrival
   time, so the range skips most files.
@@ -97,12 +97,13 @@ def apply_batch(spark: SparkSession, state: str, batch_id: int, raw: DataFrame,
         return
     rows = first_copies(raw).persist()
     seen = _seen_ids(spark, state, done, rows)
-    first = (rows if seen is None else rows.join(seen, "action_id", "left_anti")).persist()
-    fresh = clean_first_copies(first, tz).persist()
+    first = rows if seen is None else rows.join(seen, "action_id", "left_anti")
+    # Only the columns that the metrics need are kept, so nothing else of a row is parsed.
+    fresh = clean_first_copies(first, tz).select(*KEY, "uid", "action", "watch_ms").persist()
     days = [r.event_date for r in fresh.select("event_date").distinct().collect()]
 
     tag = f"batch={batch_id}"
-    first.select("action_id").write.mode("overwrite").parquet(os.path.join(state, "seen", tag))
+    rows.select("action_id").write.mode("overwrite").parquet(os.path.join(state, "seen", tag))
     pairs = fresh.filter((F.col("action") == "play") & F.col("uid").isNotNull()).select(*KEY, "uid").distinct()
     known = _committed_log(spark, state, "viewers", "aweme_id bigint, uid bigint", done, days)
     if known is not None:
@@ -121,7 +122,6 @@ def apply_batch(spark: SparkSession, state: str, batch_id: int, raw: DataFrame,
     merged.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(os.path.join(state, "metrics", f"version={version}"))
     spark.createDataFrame([(batch_id, version, days)], COMMIT_SCHEMA).write.mode("append").parquet(
         os.path.join(state, "commits"))
-    first.unpersist()
     fresh.unpersist()
     rows.unpersist()
 

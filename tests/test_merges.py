@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reelflow.plans import actions, incremental, profiles, videos
 from reelflow.sources.schemas import SCHEMAS
@@ -88,6 +89,18 @@ def test_a_rejected_first_copy_still_decides_and_other_days_stay(spark, tmp_path
     assert set(before) < set(found.inputFiles())
 
 
+def test_metrics_parse_no_ext_and_keep_few_columns(spark, tmp_path, monkeypatch):
+    state, noon, kept = str(tmp_path / "state"), dt.datetime(2025, 6, 1, 12), []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    for batch in range(2):
+        rows = _plays(spark, (7, noon, noon, "{}"), (8 + batch, noon, noon, None))
+        incremental.apply_batch(spark, state, batch, rows)
+    assert [(r.plays, r.viewers) for r in incremental.stored_metrics(spark, state).collect()] == [(3, 1)]
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in kept]
+    assert len(plans) == 4 and not any("parse_json" in plan for plan in plans)
+
+
 def test_ext_is_valid_only_as_one_whole_object(spark):
     at = dt.datetime(2025, 6, 1)
     texts = {
