stream_ingest_actions: clean each micro-batch once

Symptom: From the second micro-batch on, stream_ingest_actions cleaned every row twice.
Evidence: The cleaned rows were cached, but they depend on the quarantine table; writing to that table dropped the cache, and the write of the action table filled it again.
Fix: The cleaned rows are no longer cached. The quarantine write leaves out the parsed columns, so ext is parsed only for rows that go to the action table.
Effect: at 1 GB of input CPU 2401 -> 1900 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 12.83 -> 10.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9719 -> 6243 s, shuffle 17.33 -> 17.33 GB, spill 0.00 -> 0.00 GB, read 73.43 -> 57.85 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2922 -> 2048 s, shuffle 2.81 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 12.75 -> 10.16 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -235,7 +235,8 @@ def stream_ingest_actions(spark: SparkSession, landing: str, table: str, quarant
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         first = first_copies(batch).persist()
-        rows = normalize(_without_known_ids(first, [table, quarantine])).persist()
+        # Not persisted: a write to one of the tables looked up here drops what was computed from it.
+        rows = normalize(_without_known_ids(first, [table, quarantine]))
         good = rows.filter(F.col("good")).select(
             *[F.col("act").alias("action") if c == "action" else
               F.col("watch_ms_ok").alias("watch_ms") if c == "watch_ms" else F.col(c) for c in CLEAN_COLUMNS]
@@ -243,7 +244,6 @@ def stream_ingest_actions(spark: SparkSession, landing: str, table: str, quarant
         bad = rows.filter(~F.col("good")).select(*batch.columns, "event_date", F.lit("unknown_action").alias("reason"))
         bad.write.mode("append").partitionBy("event_date").parquet(quarantine)
         good.write.mode("append").partitionBy("event_date").parquet(table)
-        rows.unpersist()
         first.unpersist()
 
     run_batches_until_caught_up(raw, ingest_batch, checkpoint)

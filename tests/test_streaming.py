@@ -6,6 +6,8 @@ All rows here are made up for the tests.
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from reelflow.sources.schemas import SCHEMAS
 from reelflow.streaming import jobs
 
@@ -58,6 +60,23 @@ def test_stream_ingest_keeps_earliest_copy_once(spark, tmp_path):
     assert out.count() == 2
 
 
+def test_stream_ingest_parses_each_new_row_once(spark, tmp_path, monkeypatch):
+    landing, table, quarantine, ckpt = (os.path.join(str(tmp_path), p) for p in ("landing", "t", "q", "ckpt"))
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        parsed.add(1)
+        return value
+
+    normalize = jobs.normalize
+    monkeypatch.setattr(jobs, "normalize", lambda rows: normalize(rows).withColumn("enter_from", F.udf(counted, "string")("enter_from")))
+    add_file(spark, landing, [action(1, minutes(1), minutes(2)), action(2, minutes(1), minutes(2), "??")])
+    add_file(spark, landing, [action(1, minutes(1), minutes(90)), action(2, minutes(1), minutes(90)), action(3, minutes(5), minutes(91)), action(4, minutes(5), minutes(91), "??")])
+    out = jobs.stream_ingest_actions(spark, landing, table, quarantine, ckpt)
+    assert sorted(r.action_id for r in out.collect()) == [1, 3]
+    assert parsed.value == 2
+
+
 def test_stream_sessions_close_after_gap(spark, tmp_path):
     landing, sink, ckpt = (os.path.join(str(tmp_path), p) for p in ("landing", "sink", "ckpt"))
     add_file(spark, landing, [
